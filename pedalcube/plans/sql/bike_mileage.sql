@@ -1,0 +1,6 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT bike_id, CAST(sum(distance_miles) AS DOUBLE) / count(*) AS avg_miles,
+       CAST(sum(distance_miles) AS DECIMAL(25,5)) AS total_aprox_miles, count(*) AS no_trips
+FROM facts f JOIN distances d ON f.start_station_id = d.from_station AND f.end_station_id = d.to_station
+WHERE f.start_time > TIMESTAMP '2019-12-31 00:00:00'
+GROUP BY bike_id

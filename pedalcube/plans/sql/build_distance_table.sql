@@ -1,0 +1,2 @@
+-- uses: staged_ride_log station_tables
+SELECT * FROM distances

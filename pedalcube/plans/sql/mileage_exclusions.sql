@@ -1,0 +1,8 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT CASE WHEN f.start_station_id = f.end_station_id THEN 'round_trip'
+            WHEN f.start_station_id NOT IN (SELECT station_id FROM stations)
+              OR f.end_station_id NOT IN (SELECT station_id FROM stations) THEN 'rejected_station'
+            ELSE 'matched' END AS reason,
+       count(*) AS no_trips
+FROM facts f WHERE f.start_time > TIMESTAMP '2019-12-31 00:00:00'
+GROUP BY 1

@@ -1,0 +1,4 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT period, count(*) AS no_trips, CAST(sum(distance_miles) AS DECIMAL(25,5)) AS total_miles,
+       CAST(sum(distance_miles) AS DOUBLE) / count(*) AS avg_miles
+FROM trip_distances WHERE distance_miles IS NOT NULL GROUP BY period

@@ -1,0 +1,3 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT start_station_id, end_station_id, count(*) AS no_trips, any_value(distance_miles) AS distance_miles
+FROM trip_distances GROUP BY 1, 2

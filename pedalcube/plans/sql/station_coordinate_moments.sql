@@ -1,0 +1,2 @@
+-- uses: staged_ride_log station_tables
+SELECT n_stations, lat_mean, lat_sd, lon_mean, lon_sd FROM coordinate_moments

@@ -1,0 +1,5 @@
+-- uses: staged_ride_log station_tables
+SELECT CAST(id_text AS INTEGER) AS station_id, count(*) AS sightings,
+       count(DISTINCT station_name) AS n_names,
+       count(DISTINCT (CAST(lat_text AS DECIMAL(8,4)), CAST(lon_text AS DECIMAL(8,4)))) AS n_coordinates
+FROM usable_sightings GROUP BY 1

@@ -1,0 +1,2 @@
+-- uses: staged_ride_log station_tables
+SELECT * FROM scored_catalog WHERE station_id NOT IN (SELECT station_id FROM stations)

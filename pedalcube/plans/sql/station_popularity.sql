@@ -1,0 +1,5 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT s.station_id, s.station_name, s.station_lat, s.station_lon,
+       CAST((SELECT count(*) FROM facts f WHERE f.start_station_id = s.station_id) AS BIGINT) AS departures,
+       CAST((SELECT count(*) FROM facts f WHERE f.end_station_id = s.station_id) AS BIGINT) AS arrivals
+FROM stations s

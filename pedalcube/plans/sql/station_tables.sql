@@ -1,0 +1,71 @@
+-- Station sightings, catalogue, accepted stations and their pair distances.
+sightings AS (
+  SELECT start_station_id AS id_text, start_station_name AS station_name,
+         start_station_lat AS lat_text, start_station_lon AS lon_text, start_time
+  FROM staged
+  UNION ALL
+  SELECT end_station_id, end_station_name, end_station_lat, end_station_lon, start_time
+  FROM staged
+),
+usable_sightings AS (
+  SELECT * FROM sightings
+  WHERE id_text IS NOT NULL AND id_text <> 'NULL'
+    AND lat_text IS NOT NULL AND lat_text <> 'NULL'
+    AND lon_text IS NOT NULL AND lon_text <> 'NULL'
+),
+catalog AS (
+  SELECT CAST(id_text AS INTEGER) AS station_id,
+         max(station_name) AS station_name,
+         max(CAST(lat_text AS DECIMAL(8,4))) AS station_lat,
+         min(CAST(lon_text AS DECIMAL(8,4))) AS station_lon
+  FROM usable_sightings
+  GROUP BY 1
+),
+coordinate_sums AS (
+  SELECT count(*) AS n_stations,
+    count(station_lat) AS lat_n,
+    sum(CAST(station_lat * 10000 AS HUGEINT)) AS lat_sx,
+    sum(CAST(station_lat * 10000 AS HUGEINT) * CAST(station_lat * 10000 AS HUGEINT)) AS lat_sxx,
+    count(station_lon) AS lon_n,
+    sum(CAST(station_lon * 10000 AS HUGEINT)) AS lon_sx,
+    sum(CAST(station_lon * 10000 AS HUGEINT) * CAST(station_lon * 10000 AS HUGEINT)) AS lon_sxx
+  FROM catalog
+),
+coordinate_moments AS (
+  SELECT n_stations,
+    CASE WHEN lat_n > 0 THEN CAST(CAST(lat_sx AS VARCHAR) AS DOUBLE) / CAST(lat_n AS DOUBLE) / CAST(10000 AS DOUBLE) END AS lat_mean,
+    CASE WHEN lat_n >= 2 THEN sqrt(CAST(CAST(CAST(lat_n AS HUGEINT) * lat_sxx - lat_sx * lat_sx AS VARCHAR) AS DOUBLE)
+         / CAST(lat_n * (lat_n - 1) AS DOUBLE) / CAST(100000000 AS DOUBLE)) END AS lat_sd,
+    CASE WHEN lon_n > 0 THEN CAST(CAST(lon_sx AS VARCHAR) AS DOUBLE) / CAST(lon_n AS DOUBLE) / CAST(10000 AS DOUBLE) END AS lon_mean,
+    CASE WHEN lon_n >= 2 THEN sqrt(CAST(CAST(CAST(lon_n AS HUGEINT) * lon_sxx - lon_sx * lon_sx AS VARCHAR) AS DOUBLE)
+         / CAST(lon_n * (lon_n - 1) AS DOUBLE) / CAST(100000000 AS DOUBLE)) END AS lon_sd
+  FROM coordinate_sums
+),
+scored_catalog AS (
+  SELECT c.station_id, c.station_name, c.station_lat, c.station_lon,
+    CASE WHEN m.lat_sd <> 0 THEN (CAST(c.station_lat AS DOUBLE) - m.lat_mean) / m.lat_sd END AS z_score_lat,
+    CASE WHEN m.lon_sd <> 0 THEN (CAST(c.station_lon AS DOUBLE) - m.lon_mean) / m.lon_sd END AS z_score_lon
+  FROM catalog c CROSS JOIN coordinate_moments m
+),
+stations AS (
+  SELECT * FROM scored_catalog
+  WHERE (z_score_lat IS NULL OR z_score_lat BETWEEN -1.5 AND 1.5)
+    AND (z_score_lon IS NULL OR z_score_lon BETWEEN -1.5 AND 1.5)
+),
+pair_cosines AS (
+  SELECT a.station_id AS from_station, b.station_id AS to_station,
+    sin(radians(CAST(a.station_lat AS DOUBLE))) * sin(radians(CAST(b.station_lat AS DOUBLE)))
+      + cos(radians(CAST(a.station_lat AS DOUBLE))) * cos(radians(CAST(b.station_lat AS DOUBLE)))
+        * cos(radians(CAST(a.station_lon AS DOUBLE)) - radians(CAST(b.station_lon AS DOUBLE))) AS c
+  FROM stations a JOIN stations b ON a.station_id <> b.station_id
+),
+distances AS (
+  SELECT from_station, to_station,
+    CAST(CAST(3963.0 AS DOUBLE) * acos(CASE WHEN c > 1 THEN 1.0 WHEN c < -1 THEN -1.0 ELSE c END) AS DECIMAL(15,5)) AS distance_miles
+  FROM pair_cosines
+),
+trip_distances AS (
+  SELECT f.*, d.distance_miles
+  FROM facts f LEFT JOIN distances d
+    ON f.start_station_id = d.from_station AND f.end_station_id = d.to_station
+)

@@ -1,0 +1,11 @@
+-- uses: staged_ride_log station_tables
+SELECT CAST(id_text AS INTEGER) AS station_id, station_name,
+       CAST(lat_text AS DECIMAL(15,12)) AS station_lat, CAST(lon_text AS DECIMAL(15,12)) AS station_lon,
+       min(CASE WHEN regexp_matches(left(start_time, 4), '[^0-9]')
+           THEN strptime(regexp_replace(start_time, '\.[0-9]+$', ''), ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])
+           ELSE strptime(regexp_replace(start_time, '\.[0-9]+$', ''), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END) AS first_seen,
+       max(CASE WHEN regexp_matches(left(start_time, 4), '[^0-9]')
+           THEN strptime(regexp_replace(start_time, '\.[0-9]+$', ''), ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])
+           ELSE strptime(regexp_replace(start_time, '\.[0-9]+$', ''), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END) AS last_seen,
+       count(*) AS sightings
+FROM usable_sightings GROUP BY 1, 2, 3, 4

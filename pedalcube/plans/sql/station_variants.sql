@@ -1,0 +1,4 @@
+-- uses: staged_ride_log station_tables
+SELECT DISTINCT CAST(id_text AS INTEGER) AS station_id, station_name,
+       CAST(lat_text AS DECIMAL(15,12)) AS station_lat, CAST(lon_text AS DECIMAL(15,12)) AS station_lon
+FROM usable_sightings

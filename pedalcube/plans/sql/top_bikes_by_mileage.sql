@@ -1,0 +1,11 @@
+-- uses: staged_ride_log trip_tables station_tables
+WITH mileage AS (
+  SELECT bike_id, CAST(sum(distance_miles) AS DECIMAL(25,5)) AS total_aprox_miles, count(*) AS no_trips
+  FROM facts f JOIN distances d ON f.start_station_id = d.from_station AND f.end_station_id = d.to_station
+  WHERE f.start_time > TIMESTAMP '2019-12-31 00:00:00'
+  GROUP BY bike_id
+)
+SELECT CAST(row_number() OVER (ORDER BY total_aprox_miles DESC, bike_id ASC) AS INTEGER) AS rank,
+       bike_id, total_aprox_miles, no_trips
+FROM mileage
+QUALIFY rank <= 20

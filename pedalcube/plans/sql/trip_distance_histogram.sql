@@ -1,0 +1,3 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT CAST(floor(distance_miles * 2) AS INTEGER) AS bucket, count(*) AS no_trips
+FROM trip_distances WHERE distance_miles IS NOT NULL GROUP BY 1

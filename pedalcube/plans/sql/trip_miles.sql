@@ -1,0 +1,2 @@
+-- uses: staged_ride_log trip_tables station_tables
+SELECT * FROM trip_distances

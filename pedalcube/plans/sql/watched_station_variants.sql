@@ -1,0 +1,6 @@
+-- uses: staged_ride_log station_tables
+SELECT v.station_id, v.station_name, v.station_lat, v.station_lon, w.note
+FROM (SELECT DISTINCT CAST(id_text AS INTEGER) AS station_id, station_name,
+             CAST(lat_text AS DECIMAL(15,12)) AS station_lat, CAST(lon_text AS DECIMAL(15,12)) AS station_lon
+      FROM usable_sightings) v
+JOIN station_watch w ON v.station_id = w.station_id
