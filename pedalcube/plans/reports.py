@@ -50,9 +50,21 @@ def season_hour_by_user_type(facts: DataFrame) -> DataFrame:
     )
 
 
+def period_of(instant: str) -> str:
+    """``YYYYMM`` of a ``YYYY-MM-DD ...`` instant text."""
+    return instant[:4] + instant[5:7]
+
+
 def final_year_trips(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Trips whose start time lies within the station reports' window, both ends inclusive."""
-    return filter_range(facts, "start_time", rules.station_window_lo, rules.station_window_hi)
+    """Trips whose start time lies within the station reports' window, both ends inclusive.
+
+    ``period`` is the start time's month, so the same window also bounds the
+    period; on a fact table stored partitioned by period that bound lets the
+    scan skip every other month's files.
+    """
+    lo, hi = rules.station_window_lo, rules.station_window_hi
+    in_months = F.col("period").between(period_of(lo), period_of(hi))
+    return filter_range(facts.filter(in_months), "start_time", lo, hi)
 
 
 def station_departures(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

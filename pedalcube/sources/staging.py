@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcube.schemas import STAGING_SCHEMA
 
+_NULL_MARKER = "\u0000"
+
 _DIALECT = {
     "header": "true",
     "sep": ",",
@@ -36,7 +38,17 @@ def load_staging(spark: SparkSession, path: str) -> DataFrame:
     """Bulk-load a consolidated CSV dataset into the sixteen text columns."""
     return (
         spark.read.schema(STAGING_SCHEMA)
-        .options(**_DIALECT, mode="FAILFAST", columnPruning="false", enforceSchema="true")
+        .options(
+            **_DIALECT,
+            mode="FAILFAST",
+            columnPruning="false",
+            enforceSchema="true",
+            # An unquoted empty field comes back as the parser's null marker
+            # and a quoted one as its empty value; a marker that cannot
+            # occur in text keeps the two apart.
+            nullValue=_NULL_MARKER,
+            emptyValue="",
+        )
         .csv(path)
     )
 
