@@ -15,22 +15,20 @@ def strict_int(c: Column | str, what: str = "integer") -> Column:
     rely on the session's ANSI mode.
     """
     raw = col(c)
-    value = raw.try_cast("int")
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw)).cast("int"),
-    ).otherwise(value)
+    return F.coalesce(
+        raw.try_cast("int"),
+        F.when(raw.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw)).cast("int")),
+    )
 
 
 def strict_decimal(c: Column | str, precision: int, scale: int, what: str = "number") -> Column:
     """Decimal reading of a text, rounding half away from zero; bad text is an error."""
     raw = col(c)
     dtype = f"decimal({precision},{scale})"
-    value = raw.try_cast(dtype)
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw)).cast(dtype),
-    ).otherwise(value)
+    return F.coalesce(
+        raw.try_cast(dtype),
+        F.when(raw.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw)).cast(dtype)),
+    )
 
 
 def digits_or_null(c: Column | str) -> Column:

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from pedalcube.functions._util import col
 
-MONTH_FIRST_PATTERN = "M/d/yyyy H:mm[:ss]"
-YEAR_FIRST_PATTERN = "yyyy-M-d H:mm[:ss]"
+_DIGITS = "0123456789"
+
+
+def _only(c: Column, allowed: str) -> Column:
+    """True when every character of ``c`` is in ``allowed`` (an empty text too)."""
+    return F.translate(c, allowed, "") == ""
 
 
 def strip_fraction(c: Column | str) -> Column:
@@ -25,6 +29,14 @@ def strip_fraction(c: Column | str) -> Column:
     return F.regexp_replace(col(c), r"\.[0-9]+$", "")
 
 
+def drop_fraction(c: Column | str) -> Column:
+    """``strip_fraction`` without a regular expression, for the hot path."""
+    text = col(c)
+    tail = F.substring_index(text, ".", -1)
+    fractional = text.contains(".") & (F.length(tail) > 0) & _only(tail, _DIGITS)
+    return F.when(fractional, F.left(text, F.length(text) - F.length(tail) - 1)).otherwise(text)
+
+
 def is_month_first(c: Column | str) -> Column:
     """True when the first four characters of the text contain a non-digit."""
     return F.substring(col(c), 1, 4).rlike("[^0-9]")
@@ -43,21 +55,54 @@ def lacks_seconds(c: Column | str) -> Column:
 def parse_trip_time(c: Column | str, strict: bool = True) -> Column:
     """Parse one staged time text into ``TIMESTAMP_NTZ``.
 
+    Accepted: ``M/D/YYYY h:mm[:ss]`` when the first four characters contain
+    a non-digit, else ``YYYY-M-D h:mm[:ss]``, each optionally followed by a
+    dot and digits, which are dropped; fields may be unpadded.  The text is
+    checked for that shape with plain string functions, a month-first date
+    is reordered to year-first, and Spark's own string-to-timestamp cast
+    reads the result (it also rejects impossible dates and times).  This
+    avoids a pattern formatter and regular expressions per row.
+
     With ``strict`` an unreadable non-null text raises an error whatever the
-    session's ANSI setting (under ANSI the parser itself raises; otherwise the
-    explicit check below does).  Without it, unreadable text becomes null.
+    session's ANSI setting; otherwise it becomes null.
     """
     raw = col(c)
-    text = strip_fraction(raw)
+    text = drop_fraction(raw)
+    day = F.substring_index(text, " ", 1)
+    clock = F.substring_index(text, " ", -1)
+    month_first = is_month_first(raw)
+    sep = F.when(month_first, F.lit("/")).otherwise(F.lit("-"))
+    year_first_day = F.when(
+        month_first,
+        F.concat(
+            F.substring_index(day, "/", -1),
+            F.lit("-"),
+            F.substring_index(day, "/", 1),
+            F.lit("-"),
+            F.substring_index(F.substring_index(day, "/", 2), "/", -1),
+        ),
+    ).otherwise(day)
+    well_formed = (
+        (F.length(day) + F.length(clock) + 1 == F.length(text))
+        & (F.length(day) - F.length(F.replace(day, sep, F.lit(""))) == 2)
+        & _only(year_first_day, _DIGITS + "-")
+        & clock.contains(":")
+        & _only(clock, _DIGITS + ":")
+    )
     parsed = F.when(
-        is_month_first(text), F.to_timestamp_ntz(text, F.lit(MONTH_FIRST_PATTERN))
-    ).otherwise(F.to_timestamp_ntz(text, F.lit(YEAR_FIRST_PATTERN)))
+        well_formed, F.concat(year_first_day, F.lit(" "), clock).try_cast("timestamp_ntz")
+    )
     if not strict:
         return parsed
-    return F.when(
-        raw.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unreadable trip time: "), raw)).cast("timestamp_ntz"),
-    ).otherwise(parsed)
+    # coalesce evaluates the parse once and reaches the error only when the
+    # parse gave null for a non-null text.
+    return F.coalesce(
+        parsed,
+        F.when(
+            raw.isNotNull(),
+            F.raise_error(F.concat(F.lit("unreadable trip time: "), raw)).cast("timestamp_ntz"),
+        ),
+    )
 
 
 def period_key(ts: Column | str) -> Column:

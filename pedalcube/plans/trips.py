@@ -112,8 +112,11 @@ def _duration_delete(rules: Rules) -> Column:
     )
 
 
-def _age_delete(rules: Rules) -> Column:
-    return F.col("age").isNull() | (F.col("age") > rules.max_age)
+def _age_kept(rules: Rules) -> Column:
+    # Deleting "age is null or age > max" keeps exactly the rows where
+    # "age <= max" is true; written this way age is referenced once, so the
+    # start-time parse behind it is not repeated in the filter.
+    return F.col("age") <= rules.max_age
 
 
 def clean_trips(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -121,7 +124,7 @@ def clean_trips(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     known = known_user_gender(enriched)
     scored = with_duration_z(known, duration_moments(known, rules))
     kept = delete_where(scored, _duration_delete(rules))
-    kept = delete_where(kept, _age_delete(rules))
+    kept = kept.filter(_age_kept(rules))
     return kept.select(*TRIP_COLUMNS)
 
 
@@ -145,7 +148,7 @@ def cleaning_funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "z_score", z_score("trip_duration_sec", s["mean_sec"], s["sd_sec"])
     )
     dur_flag = known_flag & ~F.coalesce(_duration_delete(rules), F.lit(False))
-    age_flag = dur_flag & ~F.coalesce(_age_delete(rules), F.lit(False))
+    age_flag = dur_flag & F.coalesce(_age_kept(rules), F.lit(False))
     counts = scored.agg(
         F.count(F.lit(1)).alias("typed"),
         F.count_if(known_flag).alias("known_user_gender"),

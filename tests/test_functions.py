@@ -127,3 +127,30 @@ def test_timestamp_spelling_flags(spark):
         pf.is_month_first("v").alias("m"), is_fractional("v").alias("f"), lacks_seconds("v").alias("n")
     ).collect()
     assert [(r.m, r.f, r.n) for r in rows] == [(True, False, True), (False, True, False), (False, False, False)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "2019-01-01",  # no time
+        "2019-01-01T10:00:00",  # other separator
+        "9/1/2014",  # no time
+        " 2019-01-01 10:00:00",  # leading blank
+        "2019-01-01 10:00:00Z",  # zone suffix
+        "1/2/3/2014 10:00",  # extra field
+        "2019-01-01 10:00:61",  # impossible second
+        "2019-02-30 10:00:00",  # impossible day
+        "2019-01-01 10:00:00.12a",  # fraction with a letter
+        "2019-01-01 10",  # hour only
+    ],
+)
+def test_malformed_times_are_unreadable(spark, text):
+    assert one(spark, pf.parse_trip_time(F.col("v"), strict=False), text) is None
+    with pytest.raises(Exception):
+        one(spark, pf.parse_trip_time(F.col("v")), text)
+
+
+def test_long_fraction_is_dropped(spark):
+    assert one(spark, pf.parse_trip_time(F.col("v")), "2018-01-01 13:50:57.999999999") == dt.datetime(
+        2018, 1, 1, 13, 50, 57
+    )
