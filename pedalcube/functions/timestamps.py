@@ -16,27 +16,12 @@ from pyspark.sql import functions as F
 
 from pedalcube.functions._util import col
 
-_DIGITS = "0123456789"
-
-
-def _only(c: Column, allowed: str) -> Column:
-    """True when every character of ``c`` is in ``allowed`` (an empty text too)."""
-    return F.translate(c, allowed, "") == ""
-
 
 def strip_fraction(c: Column | str) -> Column:
     """Drop a trailing dot followed by digits (``.2143``)."""
     return F.regexp_replace(col(c), r"\.[0-9]+$", "")
 
 
-def drop_fraction(c: Column | str) -> Column:
-    """``strip_fraction`` without a regular expression, for the hot path."""
-    text = col(c)
-    tail = F.substring_index(text, ".", -1)
-    fractional = text.contains(".") & (F.length(tail) > 0) & _only(tail, _DIGITS)
-    return F.when(fractional, F.left(text, F.length(text) - F.length(tail) - 1)).otherwise(text)
-
-
 def is_month_first(c: Column | str) -> Column:
     """True when the first four characters of the text contain a non-digit."""
     return F.substring(col(c), 1, 4).rlike("[^0-9]")
@@ -52,46 +37,38 @@ def lacks_seconds(c: Column | str) -> Column:
     return strip_fraction(c).rlike(r"(^|\s)[0-9]{1,2}:[0-9]{1,2}$")
 
 
+# Full grammar of each spelling, with an optional trailing fraction that is
+# dropped.  A text that does not match falls to the last alternative and is
+# replaced by a text no cast accepts, so it reads as unreadable.
+_MONTH_FIRST = (
+    r"^(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)"
+    r"(?:\.[0-9]+)?|.*)$"
+)
+_YEAR_FIRST = (
+    r"^(?:([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)"
+    r"(?:\.[0-9]+)?|.*)$"
+)
+
+
 def parse_trip_time(c: Column | str, strict: bool = True) -> Column:
     """Parse one staged time text into ``TIMESTAMP_NTZ``.
 
     Accepted: ``M/D/YYYY h:mm[:ss]`` when the first four characters contain
-    a non-digit, else ``YYYY-M-D h:mm[:ss]``, each optionally followed by a
-    dot and digits, which are dropped; fields may be unpadded.  The text is
-    checked for that shape with plain string functions, a month-first date
-    is reordered to year-first, and Spark's own string-to-timestamp cast
-    reads the result (it also rejects impossible dates and times).  This
-    avoids a pattern formatter and regular expressions per row.
+    a non-digit, else ``YYYY-M-D h:mm[:ss]``; fields may be unpadded and a
+    trailing dot with digits is dropped.  One anchored regular expression per
+    spelling checks the whole text and rewrites it as year-first without the
+    fraction; Spark's string-to-timestamp cast then reads it, rejecting
+    impossible dates and times.  The expression references the input only
+    twice, so it stays cheap even where the optimizer copies it into filters.
 
     With ``strict`` an unreadable non-null text raises an error whatever the
     session's ANSI setting; otherwise it becomes null.
     """
     raw = col(c)
-    text = drop_fraction(raw)
-    day = F.substring_index(text, " ", 1)
-    clock = F.substring_index(text, " ", -1)
-    month_first = is_month_first(raw)
-    sep = F.when(month_first, F.lit("/")).otherwise(F.lit("-"))
-    year_first_day = F.when(
-        month_first,
-        F.concat(
-            F.substring_index(day, "/", -1),
-            F.lit("-"),
-            F.substring_index(day, "/", 1),
-            F.lit("-"),
-            F.substring_index(F.substring_index(day, "/", 2), "/", -1),
-        ),
-    ).otherwise(day)
-    well_formed = (
-        (F.length(day) + F.length(clock) + 1 == F.length(text))
-        & (F.length(day) - F.length(F.replace(day, sep, F.lit(""))) == 2)
-        & _only(year_first_day, _DIGITS + "-")
-        & clock.contains(":")
-        & _only(clock, _DIGITS + ":")
-    )
-    parsed = F.when(
-        well_formed, F.concat(year_first_day, F.lit(" "), clock).try_cast("timestamp_ntz")
-    )
+    year_first = F.when(
+        is_month_first(raw), F.regexp_replace(raw, _MONTH_FIRST, "$3-$1-$2 $4")
+    ).otherwise(F.regexp_replace(raw, _YEAR_FIRST, "$1"))
+    parsed = year_first.try_cast("timestamp_ntz")
     if not strict:
         return parsed
     # coalesce evaluates the parse once and reaches the error only when the

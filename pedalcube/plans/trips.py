@@ -31,7 +31,13 @@ from pedalcube.functions import (
     strict_int,
     z_score,
 )
-from pedalcube.operators import assign_row_ids, delete_where, drop_sentinel_rows, scalar_row
+from pedalcube.operators import (
+    assign_row_ids,
+    delete_where,
+    drop_sentinel_rows,
+    materialize,
+    scalar_row,
+)
 from pedalcube.operators.moments import exact_mean, exact_moment_sums, exact_sd
 from pedalcube.schemas import TRIP_COLUMNS, TYPED_COLUMNS
 
@@ -128,9 +134,22 @@ def clean_trips(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return kept.select(*TRIP_COLUMNS)
 
 
+def stored_enriched(staged: DataFrame) -> DataFrame:
+    """Typed and enriched trips, computed once and stored in the checkpoint folder.
+
+    Parsing the time texts is the costliest step of the whole chain.  Every
+    later filter on a time-derived column (cleaning by age, report windows,
+    operating years) would otherwise be pushed below the typing projection
+    and parse the texts again; the cleaning also reads the trips twice (for
+    the duration moments and for the deletes).  Storing the typed trips cuts
+    both: the texts are parsed exactly once per row.
+    """
+    return materialize(enrich_trips(type_trips(staged)))
+
+
 def trip_facts(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Staged records straight to the cleaned fact table."""
-    return clean_trips(enrich_trips(type_trips(staged)), rules)
+    """Staged records to the cleaned fact table, typing them once."""
+    return clean_trips(stored_enriched(staged), rules)
 
 
 def cleaning_funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,7 +159,7 @@ def cleaning_funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     row count of the staging table), using conditional counts instead of
     materialising each stage.
     """
-    enriched = enrich_trips(type_trips(staged))
+    enriched = stored_enriched(staged)
     known_flag = ~F.coalesce(unknown_user_or_gender(enriched), F.lit(False))
     known = known_user_gender(enriched)
     s = scalar_row(duration_moments(known, rules).select("mean_sec", "sd_sec"))

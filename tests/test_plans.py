@@ -30,12 +30,12 @@ def test_no_cartesian_or_python(spark, data_dir, name):
         assert bad not in plan, bad
 
 
-def test_scan_reads_only_needed_columns(spark, data_dir):
+def test_typing_scan_reads_only_needed_columns(spark, data_dir):
     from pedalcube.plans import reports, trips
     from pedalcube.sources.tables import read_table
 
-    facts = trips.trip_facts(read_table(spark, f"{data_dir}/sf0.001", "ride_log"))
-    plan = plan_of(reports.season_hour_profile(facts))
+    enriched = trips.enrich_trips(trips.type_trips(read_table(spark, f"{data_dir}/sf0.001", "ride_log")))
+    plan = plan_of(reports.season_hour_profile(enriched))
     assert "start_station_name" not in plan and "end_station_lat" not in plan
     assert "PushedFilters: [IsNotNull(start_station_id)" in plan
 
@@ -51,3 +51,13 @@ def test_stored_facts_are_pruned_by_period(spark, data_dir):
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     plan = plan_of(jobs.busiest_stations_top10(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_facts_parse_times_once(spark, data_dir):
+    from pedalcube.plans import reports, trips
+    from pedalcube.sources.tables import read_table
+
+    facts = trips.trip_facts(read_table(spark, f"{data_dir}/sf0.001", "ride_log"))
+    plan = plan_of(reports.monthly_ridership(facts))
+    # the report reads stored typed trips: no text parsing left in its plan
+    assert "regexp_replace" not in plan and "ride_log" not in plan
