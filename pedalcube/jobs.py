@@ -40,7 +40,7 @@ def _facts(spark: SparkSession, tables_dir: str, rules: Rules = RULES) -> DataFr
 
 def _station_table(staged: DataFrame, rules: Rules = RULES) -> tuple[DataFrame, int]:
     """The accepted stations, stored once and broadcast when their count allows."""
-    accepted = materialize(stations.accepted_stations(stations.station_catalog(staged), rules))
+    accepted = materialize(stations.station_table(staged, rules))
     return broadcast_if_small(accepted, rules.station_broadcast_limit)
 
 
@@ -205,12 +205,12 @@ def station_coordinate_moments(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def build_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = stations.accepted_stations(station_catalog(spark, tables_dir), RULES)
-    return store_table(accepted, "stations")
+    return store_table(stations.station_table(staged_trips(spark, tables_dir), RULES), "stations")
 
 
 def station_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.rejected_stations(station_catalog(spark, tables_dir), RULES)
+    catalog = stations.stored_catalog(staged_trips(spark, tables_dir))
+    return stations.rejected_stations(catalog, RULES)
 
 
 def build_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def run_pipeline(
     staged = staging.load_staging(spark, consolidated)
     outputs.append(("consolidated", consolidated, staged))
 
-    accepted = stations.accepted_stations(stations.station_catalog(staged), rules)
+    accepted = stations.station_table(staged, rules)
     station_table = store_table(accepted, f"{out_dir}/tables/stations")
     station_table = spark.read.schema(STATION_SCHEMA).parquet(f"{out_dir}/tables/stations")
     station_table, n_stations = broadcast_if_small(station_table, rules.station_broadcast_limit)

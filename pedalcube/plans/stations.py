@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalcube.config import DEFAULT_RULES, Rules
 from pedalcube.functions import great_circle_miles, parse_trip_time, strict_decimal, strict_int
-from pedalcube.operators import all_pairs, canonicalize, scalar_row
+from pedalcube.operators import all_pairs, canonicalize, materialize, scalar_row
 from pedalcube.operators.moments import exact_mean, exact_moment_sums, exact_sd
 
 _SIDE_FIELDS = ["station_id", "station_name", "station_lat", "station_lon"]
@@ -97,13 +97,37 @@ def station_name_drift(staged: DataFrame) -> DataFrame:
 
 
 def station_catalog(staged: DataFrame) -> DataFrame:
-    """One row per id: greatest name, greatest latitude, least longitude (4 decimals)."""
+    """One row per id: greatest name, greatest latitude, least longitude (4 decimals).
+
+    A string ``max`` forces Spark into a sort-based aggregate, which would
+    sort every sighting.  The sightings are first reduced with a hash
+    aggregate per (id, name), which only needs fixed-width decimal buffers;
+    the per-id maximum name is then taken over those few rows.
+    """
     s = typed_sightings(staged, 8, 4)
+    per_name = s.groupBy("station_id", "station_name").agg(
+        F.max("station_lat").alias("station_lat"), F.min("station_lon").alias("station_lon")
+    )
     return canonicalize(
-        s, "station_id", {"station_name": "max", "station_lat": "max", "station_lon": "min"}
+        per_name, "station_id", {"station_name": "max", "station_lat": "max", "station_lon": "min"}
     )
 
 
+def stored_catalog(staged: DataFrame) -> DataFrame:
+    """The station catalogue, aggregated once and stored in the checkpoint folder.
+
+    The outlier test reads the catalogue twice (for its moments and for the
+    rows it scores); storing the one-row-per-station table keeps that to a
+    single pass over the staged records.
+    """
+    return materialize(station_catalog(staged))
+
+
+def station_table(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The accepted stations, from a stored catalogue."""
+    return accepted_stations(stored_catalog(staged), rules)
+
+
 def coordinate_moments(catalog: DataFrame) -> DataFrame:
     """Count, mean and sample deviation of catalogue latitudes and longitudes."""
     sums = catalog.agg(
