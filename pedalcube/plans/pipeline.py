@@ -10,7 +10,9 @@ Stages and outputs below ``out_dir`` (each rerun replaces all of them):
 * ``tables/trip_facts``     cleaned trips, partitioned by period
 * ``tables/reports/*`` and ``exports/*``  the six reports, stored and as CSV
 
-The consolidated CSV is loaded back through the strict staging loader, the
+The run starts either from feed lines (one row per text line of each export
+file) or from a folder of the export CSV files themselves.  The consolidated
+CSV is loaded back through the strict staging loader, the
 station table is materialised once and shared by the distance table and
 the mileage report, and all reports read the stored fact table.
 """
@@ -24,7 +26,7 @@ from pedalcube.config import DEFAULT_RULES, Rules
 from pedalcube.operators import broadcast_if_small
 from pedalcube.plans import mileage, reports, stations, trips
 from pedalcube.schemas import STATION_SCHEMA
-from pedalcube.sources import feed, staging
+from pedalcube.sources import csv_files, feed, staging
 from pedalcube.sources.store import publish_report, store_table
 
 
@@ -60,20 +62,47 @@ def run_pipeline(
     spark: SparkSession, lines: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Run every stage from feed lines; return one row per output with its row count."""
+    return _run(
+        spark, feed.file_headers(lines), feed.ragged_lines(lines), feed.feed_records(lines), out_dir, rules
+    )
+
+
+def run_pipeline_from_csv(
+    spark: SparkSession, input_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run every stage from a folder of export CSV files."""
+    scanned = csv_files.scan_csv_directory(spark, input_dir)
+    return _run(
+        spark,
+        csv_files.audit_headers(spark, input_dir),
+        csv_files.csv_quarantine(scanned),
+        csv_files.csv_records(scanned),
+        out_dir,
+        rules,
+    )
+
+
+def _run(
+    spark: SparkSession,
+    headers: DataFrame,
+    quarantined: DataFrame,
+    records: DataFrame,
+    out_dir: str,
+    rules: Rules,
+) -> DataFrame:
     outputs: list[tuple[str, str, DataFrame]] = []
 
-    header_path = f"{out_dir}/exports/header_audit"
-    staging.write_csv(feed.file_headers(lines), header_path)
-    quarantine = store_table(feed.ragged_lines(lines), f"{out_dir}/tables/quarantine")
+    staging.write_csv(headers, f"{out_dir}/exports/header_audit")
+    quarantine = store_table(quarantined, f"{out_dir}/tables/quarantine")
     outputs.append(("quarantine", f"{out_dir}/tables/quarantine", quarantine))
 
     consolidated = f"{out_dir}/consolidated"
-    staging.write_csv(feed.feed_records(lines), consolidated)
+    staging.write_csv(records, consolidated)
     staged = staging.load_staging(spark, consolidated)
     outputs.append(("consolidated", consolidated, staged))
 
     accepted = stations.station_table(staged, rules)
-    station_table = store_table(accepted, f"{out_dir}/tables/stations")
+    store_table(accepted, f"{out_dir}/tables/stations")
     station_table = spark.read.schema(STATION_SCHEMA).parquet(f"{out_dir}/tables/stations")
     station_table, n_stations = broadcast_if_small(station_table, rules.station_broadcast_limit)
     outputs.append(("stations", f"{out_dir}/tables/stations", station_table))
