@@ -373,3 +373,16 @@ def approx_frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_trip_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export lines to stored tables and six CSV reports; one row per output."""
     return pipeline.run_pipeline(spark, _feed(spark, tables_dir), _path(spark, "pipeline"), RULES)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and station of the final operating year: departures, arrivals, net flow."""
+    return reports.station_daily_balance(_facts(spark, tables_dir), RULES)
+
+
+def rider_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean whole minutes per ten-year age band and user type."""
+    return reports.rider_age_bands(_facts(spark, tables_dir))

@@ -134,3 +134,41 @@ def operating_year_totals(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("real_period", "user_type").agg(
         F.sum("no_trips").cast("long").alias("no_trips")
     )
+
+
+def station_daily_balance(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Departures, arrivals and their difference per calendar day and station.
+
+    Same window as the station reports; the day is the start time's
+    wall-clock date.  Each trip is unrolled into a departure and an arrival
+    row so one aggregation yields both counts.
+    """
+    trips = final_year_trips(facts, rules)
+    ends = trips.select(
+        F.to_date("start_time").alias("trip_date"),
+        F.inline(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        ),
+    )
+    return (
+        ends.groupBy("trip_date", "station_id")
+        .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+        .withColumn("net_flow", F.col("departures") - F.col("arrivals"))
+    )
+
+
+def rider_age_bands(facts: DataFrame) -> DataFrame:
+    """Trips and mean whole minutes per ten-year age band and user type.
+
+    ``age_band`` is the band's lower bound (30 for ages 30 to 39; negative
+    ages fall in negative bands).
+    """
+    m = whole_minutes("trip_duration_sec")
+    band = (F.floor(F.col("age") / 10) * 10).cast("int")
+    return facts.groupBy(band.alias("age_band"), "user_type").agg(
+        F.count(F.lit(1)).alias("no_trips"),
+        (F.sum(m.cast("long")).cast("double") / F.count(m)).alias("avg_minutes"),
+    )
