@@ -3,7 +3,7 @@ WITH files AS (SELECT DISTINCT file_name FROM feed_lines),
 header AS (
   SELECT file_name,
     CASE WHEN line <> '' THEN list_transform(
-      regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda x: nullif(CASE WHEN starts_with(x, '"') AND ends_with(x, '"') AND length(x) >= 2
                        THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) END AS fields
   FROM feed_lines WHERE line_no = 1

@@ -82,3 +82,9 @@ def test_load_fails_on_wrong_field_count(spark, scratch_dir):
         staging.load_staging(spark, path).select("file_name").collect()
     with pytest.raises(Exception):
         staging.load_staging(spark, path).agg(F.count(F.lit(1))).collect()
+
+
+def test_empty_first_field_is_kept(spark):
+    lines = spark.createDataFrame([(",",), (",a",), ("a,",), ("",)], "line string")
+    got = [r.f for r in lines.select(feed.csv_fields("line").alias("f")).collect()]
+    assert got == [[None, None], [None, "a"], ["a", None], [None]]
