@@ -20,7 +20,7 @@ from pedalcube.schemas import STAGING_SCHEMA
 
 
 def staged_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 64
 ) -> DataFrame:
     """Staged trip records arriving as Parquet files in a folder."""
     return (

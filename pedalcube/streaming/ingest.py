@@ -17,7 +17,7 @@ from pedalcube.sources import feed
 
 
 def feed_line_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 64
 ) -> DataFrame:
     """Feed lines arriving as Parquet files in a folder."""
     return (
