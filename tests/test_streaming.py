@@ -67,3 +67,25 @@ def test_count_streams_equal_batch_with_late_rows(spark, data_dir, scratch_dir):
     assert rows(hourly) == rows(want_h)
     # a rerun over the same arrivals changes nothing
     assert rows(streaming_jobs.stream_period_counts(spark, arrivals)) == rows(want_p)
+
+
+def test_late_rows_update_earlier_groups_across_batches(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from pedalcube.functions import period_key
+    from pedalcube.streaming import counts
+
+    arrivals = f"{scratch_dir}/rides"
+    # reversed slices: later months arrive first, earlier months arrive late
+    split_into_files(f"{data_dir}/sf0.001/ride_log.parquet", arrivals, "ride_log", 5)
+    out = f"{scratch_dir}/state"
+    stream = counts.staged_stream(spark, arrivals, "ride_log*.parquet", files_per_batch=1)
+    counts.start_changelog(counts.period_user_counts(stream), out).awaitTermination()
+    changes = spark.read.parquet(f"{out}/changes")
+    assert changes.select("batch_id").distinct().count() == 5
+    got = counts.current_counts(spark, out, ["period", "user_type"], "period string, user_type string, no_trips long")
+    typed = jobs.type_trips(spark, f"{data_dir}/sf0.001")
+    want = typed.groupBy(period_key("start_time").alias("period"), "user_type").agg(
+        F.count(F.lit(1)).alias("no_trips")
+    )
+    assert rows(got) == rows(want)
