@@ -5,13 +5,15 @@ never dropped: a late record updates its group's count in a later batch.
 Each micro-batch's updated groups are written to a change log, one folder
 per batch id (overwritten if a batch is replayed after a failure, so replays
 are idempotent); the current table is, per key, the row of the latest batch
-that touched it.
+that touched it.  Compaction folds the batches into a snapshot so that reads
+stay proportional to the number of keys, not to the number of batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcube.functions import period_key
@@ -67,9 +69,54 @@ def start_changelog(
 def current_counts(
     spark: SparkSession, out_dir: str, keys: list[str], schema: str
 ) -> DataFrame:
-    """The latest count of every key recorded in a change log."""
+    """The latest count of every key recorded in a change log.
+
+    When the log has been compacted, the latest snapshot stands for every
+    batch up to its batch id, and only later batches are read (the batch id
+    is a partition column, so older batch folders are skipped unopened).
+    """
     changes = spark.read.schema(f"{schema}, batch_id long").parquet(f"{out_dir}/changes")
-    latest = changes.groupBy(*keys).agg(
-        F.max_by("no_trips", "batch_id").alias("no_trips")
-    )
+    upto = _latest_snapshot(spark, out_dir)
+    if upto is not None:
+        snapshot = (
+            spark.read.schema(f"{schema}, upto long")
+            .parquet(f"{out_dir}/snapshots")
+            .filter(F.col("upto") == upto)
+            .select(*[c for c in changes.columns if c != "batch_id"], F.col("upto").alias("batch_id"))
+        )
+        changes = snapshot.unionByName(changes.filter(F.col("batch_id") > upto))
+    latest = changes.groupBy(*keys).agg(F.max_by("no_trips", "batch_id").alias("no_trips"))
     return latest.select(*keys, "no_trips")
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        snaps = spark.read.schema("upto long").parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def compact_changelog(
+    spark: SparkSession, out_dir: str, keys: list[str], schema: str
+) -> int | None:
+    """Fold every batch written so far into a snapshot; returns its batch id.
+
+    Later reads take the snapshot and only newer batches.  Batch folders are
+    left in place; the snapshot is written to a new folder, so a failed
+    compaction leaves the previous state readable.
+    """
+    try:
+        last = (
+            spark.read.schema(f"{schema}, batch_id long")
+            .parquet(f"{out_dir}/changes")
+            .agg(F.max("batch_id"))
+            .first()[0]
+        )
+    except AnalysisException:
+        return None
+    if last is None or last == _latest_snapshot(spark, out_dir):
+        return last
+    current = current_counts(spark, out_dir, keys, schema)
+    current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
+    return last

@@ -36,9 +36,9 @@ def stream_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _state_dir(spark, "period_counts", tables_dir)
     staged = counts.staged_stream(spark, tables_dir, "ride_log*.parquet")
     counts.start_changelog(counts.period_user_counts(staged), out).awaitTermination()
-    return counts.current_counts(
-        spark, out, ["period", "user_type"], "period string, user_type string, no_trips long"
-    )
+    keys, schema = ["period", "user_type"], "period string, user_type string, no_trips long"
+    counts.compact_changelog(spark, out, keys, schema)
+    return counts.current_counts(spark, out, keys, schema)
 
 
 def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +46,7 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _state_dir(spark, "hourly_departures", tables_dir)
     staged = counts.staged_stream(spark, tables_dir, "ride_log*.parquet")
     counts.start_changelog(counts.hourly_departures(staged), out).awaitTermination()
-    return counts.current_counts(
-        spark,
-        out,
-        ["start_station_id", "window_start"],
-        "start_station_id int, window_start timestamp_ntz, no_trips long",
-    )
+    keys = ["start_station_id", "window_start"]
+    schema = "start_station_id int, window_start timestamp_ntz, no_trips long"
+    counts.compact_changelog(spark, out, keys, schema)
+    return counts.current_counts(spark, out, keys, schema)

@@ -89,3 +89,35 @@ def test_late_rows_update_earlier_groups_across_batches(spark, data_dir, scratch
         F.count(F.lit(1)).alias("no_trips")
     )
     assert rows(got) == rows(want)
+
+
+def test_compaction_keeps_counts_and_later_batches(spark, data_dir, scratch_dir):
+    import shutil
+
+    from pedalcube.streaming import counts
+
+    src = f"{scratch_dir}/all"
+    split_into_files(f"{data_dir}/sf0.001/ride_log.parquet", src, "ride_log", 4)
+    arrivals = f"{scratch_dir}/arrivals"
+    os.makedirs(arrivals)
+    files = sorted(os.listdir(src))
+    keys, schema = ["period", "user_type"], "period string, user_type string, no_trips long"
+    out = f"{scratch_dir}/state"
+
+    def run():
+        stream = counts.staged_stream(spark, arrivals, "ride_log*.parquet", files_per_batch=1)
+        counts.start_changelog(counts.period_user_counts(stream), out).awaitTermination()
+
+    for f in files[:2]:
+        shutil.copy(f"{src}/{f}", arrivals)
+    run()
+    before = rows(counts.current_counts(spark, out, keys, schema))
+    assert counts.compact_changelog(spark, out, keys, schema) == 1
+    assert rows(counts.current_counts(spark, out, keys, schema)) == before
+    for f in files[2:]:
+        shutil.copy(f"{src}/{f}", arrivals)
+    run()
+    full = rows(counts.current_counts(spark, out, keys, schema))
+    counts.compact_changelog(spark, out, keys, schema)
+    assert rows(counts.current_counts(spark, out, keys, schema)) == full
+    assert sum(r[2] for r in full) == jobs.type_trips(spark, f"{data_dir}/sf0.001").count()
