@@ -139,7 +139,9 @@ def enrich_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trips.with_trip_ids(enrich_trips(spark, tables_dir))
+    # The id sort samples its input before shuffling it; reading stored typed
+    # trips keeps the time parsing to one pass.
+    return trips.with_trip_ids(trips.stored_enriched(staged_trips(spark, tables_dir)))
 
 
 def duration_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
