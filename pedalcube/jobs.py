@@ -4,7 +4,7 @@ Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir`` (``ride_log``, ``feed_lines``, ``ride_resend``,
 ``station_watch``), and returns its result as a DataFrame.  Jobs that build
 or publish tables also write them below the session's output folder
-(``pedalcube.output.dir``): stored tables under ``tables/`` and CSV exports
+(``spark.pedalcube.output.dir``): stored tables under ``tables/`` and CSV exports
 under ``exports/``; every rerun replaces what an earlier run wrote.
 """
 

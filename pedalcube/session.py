@@ -1,7 +1,7 @@
 """Where jobs keep their stored tables and lineage checkpoints.
 
 On a cluster both locations must be shared storage named by the session:
-``spark.checkpoint.dir`` for checkpoints and ``pedalcube.output.dir`` for the
+``spark.checkpoint.dir`` for checkpoints and ``spark.pedalcube.output.dir`` for the
 tables and CSV exports the jobs write.  Only a local-mode session that names
 neither gets a fresh scratch folder of its own.
 """
@@ -12,7 +12,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "pedalcube.output.dir"
+OUTPUT_DIR_CONF = "spark.pedalcube.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
