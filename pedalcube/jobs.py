@@ -27,6 +27,7 @@ RULES = DEFAULT_RULES
 
 
 def staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged trip records (``ride_log``)."""
     return read_table(spark, tables_dir, "ride_log")
 
 
@@ -83,6 +84,7 @@ def consolidate_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields of every export file, written as CSV, to reveal schema drift."""
     headers = feed.file_headers(_feed(spark, tables_dir))
     path = _path(spark, "exports", "header_audit")
     staging.write_csv(headers, path)
@@ -90,10 +92,12 @@ def audit_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct header lines with how many files use each and the first such file."""
     return feed.header_layouts(_feed(spark, tables_dir))
 
 
 def ragged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record lines whose field count is not fifteen: the consolidation's quarantine."""
     return feed.ragged_lines(_feed(spark, tables_dir))
 
 
@@ -101,26 +105,32 @@ def ragged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: staged rows, distinct rows and repeats, to validate loads."""
     return audits.file_row_counts(staged_trips(spark, tables_dir))
 
 
 def duplicate_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows occurring more than once, with their copies, to find re-appended file slices."""
     return audits.duplicate_rows(staged_trips(spark, tables_dir))
 
 
 def late_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows filed under another month than their start month, per file and start month."""
     return audits.late_file_rows(staged_trips(spark, tables_dir))
 
 
 def timestamp_format_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file, how many start times use each spelling."""
     return audits.timestamp_format_mix(staged_trips(spark, tables_dir))
 
 
 def staging_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging column, real nulls, NULL texts and blank values."""
     return audits.staging_null_profile(staged_trips(spark, tables_dir))
 
 
 def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with re-delivered files replaced by their latest delivery; stored."""
     merged = resend.merge_resent(
         staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend")
     )
@@ -131,45 +141,55 @@ def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips: station ids present, times parsed, integers read strictly or as null."""
     return trips.type_trips(staged_trips(spark, tables_dir))
 
 
 def enrich_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with period, year, month and rider age."""
     return trips.enrich_trips(trips.type_trips(staged_trips(spark, tables_dir)))
 
 
 def trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched trips numbered 1..n in start-time order, repeatable across reruns."""
     # The id sort samples its input before shuffling it; reading stored typed
     # trips keeps the time parsing to one pass.
     return trips.with_trip_ids(trips.stored_enriched(staged_trips(spark, tables_dir)))
 
 
 def duration_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample deviation of trip duration behind the outlier cut-off."""
     return trips.duration_moments(trips.known_user_gender(enrich_trips(spark, tables_dir)), RULES)
 
 
 def duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips the cleaning removes for a duration z-score above the limit, with the score."""
     return trips.duration_outliers(enrich_trips(spark, tables_dir), RULES)
 
 
 def build_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned trip fact table, stored partitioned by period and sorted by start time."""
     return store_table(_facts(spark, tables_dir), "trip_facts", "period", ["start_time"])
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left and removed after each stage from staging to the fact table."""
     return trips.cleaning_funnel(staged_trips(spark, tables_dir), RULES)
 
 
 def preview_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 100 rows of the cleaned trip table, for a quick look."""
     return trips.preview(_facts(spark, tables_dir), 100)
 
 
 def refresh_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table rebuilt after merging re-delivered files; stored."""
     merged = merge_resent_files(spark, tables_dir)
     return store_table(trips.trip_facts(merged, RULES), "trip_facts", "period", ["start_time"])
 
 
 def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips per whole minute of duration, before cleaning."""
     return profiles.trip_duration_histogram(type_trips(spark, tables_dir))
 
 
@@ -177,45 +197,55 @@ def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct spelling (name and point) of a station at either trip end."""
     return stations.station_variants(staged_trips(spark, tables_dir))
 
 
 def station_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids with more than one variant, and how many."""
     return stations.station_duplicate_audit(station_variants(spark, tables_dir))
 
 
 def watched_station_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants of the stations on the watch list, with the reason they are watched."""
     return stations.watched_variants(
         station_variants(spark, tables_dir), read_table(spark, tables_dir, "station_watch")
     )
 
 
 def station_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station id: sightings, distinct names and distinct four-decimal points."""
     return stations.station_name_drift(staged_trips(spark, tables_dir))
 
 
 def station_variant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station variant was first and last seen, and how often."""
     return stations.station_variant_history(staged_trips(spark, tables_dir))
 
 
 def station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One canonical row per station id from raw sightings."""
     return stations.station_catalog(staged_trips(spark, tables_dir))
 
 
 def station_coordinate_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample deviation of catalogue coordinates, the basis of the outlier test."""
     return stations.coordinate_moments(station_catalog(spark, tables_dir))
 
 
 def build_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station table (coordinate z-scores within the limit); stored."""
     return store_table(stations.station_table(staged_trips(spark, tables_dir), RULES), "stations")
 
 
 def station_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue stations the coordinate z-score test rejects, with their scores."""
     catalog = stations.stored_catalog(staged_trips(spark, tables_dir))
     return stations.rejected_stations(catalog, RULES)
 
 
 def build_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle miles for every ordered pair of stations in the station table; stored."""
     table, n = _station_table(staged_trips(spark, tables_dir))
     return store_table(stations.distance_table(table, n, RULES), "distances")
 
@@ -224,35 +254,41 @@ def build_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per month, operating year, user type and gender; stored and exported sorted."""
     report = reports.monthly_ridership(_facts(spark, tables_dir), RULES)
     order = [F.col(c).asc_nulls_last() for c in ("period", "real_period", "user_type", "gender")]
     return publish_report(report, "monthly_ridership", order)
 
 
 def season_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per season and start hour; stored and exported."""
     report = reports.season_hour_profile(_facts(spark, tables_dir))
     order = [F.col("season").asc(), F.col("no_trips").desc(), F.col("hour").asc()]
     return publish_report(report, "season_hour_profile", order)
 
 
 def station_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per month and start station over the final operating year; stored and exported."""
     report = reports.station_departures(_facts(spark, tables_dir), RULES)
     order = [F.col("no_trips").desc(), F.col("period").asc(), F.col("start_station_id").asc()]
     return publish_report(report, "station_departures", order)
 
 
 def station_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per month and end station over the final operating year; stored and exported."""
     report = reports.station_arrivals(_facts(spark, tables_dir), RULES)
     order = [F.col("no_trips").desc(), F.col("period").asc(), F.col("end_station_id").asc()]
     return publish_report(report, "station_arrivals", order)
 
 
 def duration_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean whole minutes per rider age; stored and exported."""
     report = reports.duration_by_age(_facts(spark, tables_dir))
     return publish_report(report, "duration_by_age", [F.col("age").asc_nulls_last()])
 
 
 def bike_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles per bike since the end of 2019; stored and exported by total miles."""
     staged = staged_trips(spark, tables_dir)
     table, _ = _station_table(staged)
     report = mileage.bike_mileage(trips.trip_facts(staged, RULES), table, RULES)
@@ -261,20 +297,24 @@ def bike_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def operating_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per operating year and user type, rolled up from monthly ridership."""
     return reports.operating_year_totals(
         reports.monthly_ridership(_facts(spark, tables_dir), RULES)
     )
 
 
 def season_hour_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per season, start hour and user type."""
     return reports.season_hour_by_user_type(_facts(spark, tables_dir))
 
 
 def station_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and station of the final operating year: departures, arrivals, net flow."""
     return reports.station_net_flow(_facts(spark, tables_dir), RULES)
 
 
 def busiest_stations_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest start stations of each month of the final operating year, ranked."""
     departures = reports.station_departures(_facts(spark, tables_dir), RULES)
     return reports.busiest_stations(departures, RULES.top_stations_per_month)
 
@@ -289,40 +329,49 @@ def _facts_and_stations(spark: SparkSession, tables_dir: str):
 
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per ordered station pair with the pair's stored distance."""
     return mileage.route_counts(*_facts_and_stations(spark, tables_dir), RULES)
 
 
 def monthly_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched trips, exact total miles and mean miles per month."""
     return mileage.monthly_mileage(*_facts_and_stations(spark, tables_dir), RULES)
 
 
 def top_bikes_by_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty bikes with the most miles since the end of 2019, ranked."""
     facts, table = _facts_and_stations(spark, tables_dir)
     return mileage.top_bikes_by_mileage(mileage.bike_mileage(facts, table, RULES), RULES.top_bikes)
 
 
 def trip_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched trips per half-mile distance bucket."""
     return mileage.distance_histogram(*_facts_and_stations(spark, tables_dir), RULES)
 
 
 def round_trips_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round trips per station."""
     return mileage.round_trips_by_station(_facts(spark, tables_dir))
 
 
 def mileage_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips since the mileage cut-off by why they do or do not get a distance."""
     return mileage.mileage_exclusions(*_facts_and_stations(spark, tables_dir), RULES)
 
 
 def miles_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched trips and mean miles per rider age."""
     return mileage.miles_by_age(*_facts_and_stations(spark, tables_dir), RULES)
 
 
 def trip_miles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned trip with its distance (null when none is stored); stored by period."""
     table = mileage.trip_miles(*_facts_and_stations(spark, tables_dir), RULES)
     return store_table(table, "trip_miles", "period", ["start_time"])
 
 
 def station_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time departures and arrivals of every station in the station table."""
     facts, table = _facts_and_stations(spark, tables_dir)
     return mileage.station_popularity(facts, table)
 
@@ -331,26 +380,32 @@ def station_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_bikes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct bikes and trips per month."""
     return profiles.active_bikes_by_month(_facts(spark, tables_dir))
 
 
 def bike_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and riding seconds per bike and month."""
     return profiles.bike_monthly_usage(_facts(spark, tables_dir))
 
 
 def daily_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per calendar day, with subscriber and customer counts."""
     return profiles.daily_ridership(_facts(spark, tables_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per ISO weekday and start hour."""
     return profiles.weekday_hour_profile(_facts(spark, tables_dir))
 
 
 def gender_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per rider age and gender label."""
     return profiles.gender_age_distribution(_facts(spark, tables_dir))
 
 
 def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures per start station and start hour."""
     return profiles.station_hour_profile(_facts(spark, tables_dir))
 
 
@@ -358,14 +413,17 @@ def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_bikes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct bikes per month (HyperLogLog)."""
     return approx.approx_active_bikes(_facts(spark, tables_dir))
 
 
 def approx_duration_quantiles_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact trips and estimated median and 90th percentile duration per age."""
     return approx.approx_duration_quantiles(_facts(spark, tables_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter routes with estimated counts (Misra-Gries summaries)."""
     return approx.frequent_routes(_facts(spark, tables_dir))
 
 
