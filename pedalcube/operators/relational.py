@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def drop_sentinel_rows(df: DataFrame, cols: Iterable[str], sentinel: str = "NULL") -> DataFrame:
     """Drop a row when any listed column is a real null or the sentinel text."""
     cond = F.lit(True)
