@@ -22,16 +22,23 @@ _SIDE_FIELDS = ["station_id", "station_name", "station_lat", "station_lon"]
 
 
 def raw_sightings(staged: DataFrame, with_start_time: bool = False) -> DataFrame:
-    """Station sightings as text: one row per usable trip end, repeats kept."""
-    extra = ["start_time"] if with_start_time else []
+    """Station sightings as text: one row per usable trip end, repeats kept.
+
+    With ``with_start_time`` each sighting carries its row's parsed start
+    time; the time is parsed once per row, before the two trip ends are
+    unrolled.
+    """
+    extra = []
+    if with_start_time:
+        staged = staged.withColumn("start_ts", parse_trip_time("start_time"))
+        extra = [F.col("start_ts").alias("start_time")]
     sides = []
     for side in ("start", "end"):
         fields = [
             F.col(f"{side}_{f}").alias(f)
             for f in ("station_id", "station_name", "station_lat", "station_lon")
         ]
-        fields += [F.col(c) for c in extra]
-        sides.append(F.struct(*fields))
+        sides.append(F.struct(*fields, *extra))
     exploded = staged.select(F.inline(F.array(*sides)))
     cond = F.lit(True)
     for c in ("station_id", "station_lat", "station_lon"):
@@ -49,7 +56,7 @@ def typed_sightings(staged: DataFrame, precision: int, scale: int, with_start_ti
         strict_decimal("station_lon", precision, scale, "longitude").alias("station_lon"),
     ]
     if with_start_time:
-        cols.append(parse_trip_time("start_time").alias("start_time"))
+        cols.append(F.col("start_time"))
     return s.select(*cols)
 
 
