@@ -44,3 +44,21 @@ def test_rebuilds_replace_stored_tables(spark, data_dir):
     assert first == second > 0
     a = jobs.build_station_catalog(spark, tables).count()
     assert jobs.build_station_catalog(spark, tables).count() == a
+
+
+def test_monthly_export_is_sorted_and_complete(spark, data_dir):
+    import glob
+
+    from pedalcube.session import output_root
+
+    stored = jobs.monthly_ridership(spark, f"{data_dir}/sf0.001")
+    path = f"{output_root(spark)}/exports/monthly_ridership"
+    back = spark.read.schema(stored.schema).options(header="true", escape='"').csv(path)
+    assert rows(back) == rows(stored)
+    lines = []
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()[1:]
+    # an empty field is a null, which the export sorts after every text
+    keys = [tuple(x if x != "" else "\uffff" for x in ln.split(",")[:4]) for ln in lines]
+    assert keys == sorted(keys)
