@@ -32,10 +32,6 @@ class Rules:
     # Top-k report sizes.
     top_bikes: int = 20
     top_stations_per_month: int = 10
-    # Stations above this count are paired without broadcasting either side.
-    pair_broadcast_limit: int = 4000
-    # Station tables up to this size are broadcast into trip joins.
-    station_broadcast_limit: int = 200_000
 
 
 DEFAULT_RULES = Rules()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcube.config import DEFAULT_RULES, Rules
-from pedalcube.operators import broadcast_if_small, materialize
+from pedalcube.operators import materialize
 from pedalcube.plans import approx, audits, mileage, pipeline, profiles, reports, stations, trips
 from pedalcube.session import output_root
 from pedalcube.sources import feed, resend, staging, store
@@ -40,9 +40,9 @@ def _facts(spark: SparkSession, tables_dir: str, rules: Rules = RULES) -> DataFr
 
 
 def _station_table(staged: DataFrame, rules: Rules = RULES) -> tuple[DataFrame, int]:
-    """The accepted stations, stored once and broadcast when their count allows."""
+    """The accepted stations, stored once, and their number."""
     accepted = materialize(stations.station_table(staged, rules))
-    return broadcast_if_small(accepted, rules.station_broadcast_limit)
+    return accepted, accepted.count()
 
 
 # ---------------------------------------------------------------- outputs
@@ -88,7 +88,7 @@ def audit_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     headers = feed.file_headers(_feed(spark, tables_dir))
     path = _path(spark, "exports", "header_audit")
     staging.write_csv(headers, path)
-    return spark.read.schema(headers.schema).options(header="true", escape='"').csv(path)
+    return spark.read.schema(headers.schema).options(**staging.DIALECT, mode="FAILFAST").csv(path)
 
 
 def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:

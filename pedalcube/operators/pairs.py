@@ -21,7 +21,7 @@ def all_pairs(
     left_key: str,
     right_key: str,
     n_rows: int,
-    block_rows: int = 2000,
+    block_rows: int = 250,
     exclude_equal_keys: bool = True,
 ) -> DataFrame:
     """Every (left row, right row) pair, optionally without equal keys.
@@ -40,7 +40,7 @@ def all_pairs(
     right_cells = right.withColumn("__other", F.explode(seq)).withColumn(
         "__cell", F.col("__other") * blocks + rb
     )
-    pairs = left_cells.drop("__other").join(right_cells.drop("__other"), "__cell").drop("__cell")
+    pairs = left_cells.drop("__other").join(right_cells.drop("__other").hint("shuffle_hash"), "__cell").drop("__cell")
     if exclude_equal_keys:
         pairs = pairs.filter(F.col(left_key) != F.col(right_key))
     return pairs

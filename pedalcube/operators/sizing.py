@@ -1,29 +1,24 @@
-"""Materialising small intermediate tables and broadcasting them safely."""
+"""Intermediate tables, stored where every executor can read them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pedalcube.session import ensure_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the session's checkpoint folder and cut its lineage.
-
-    Used for small derived tables (stations, per-partition offsets) that are
-    read several times: later jobs read the stored rows instead of rescanning
-    the raw input, and a lost executor never forces a recomputation.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int) -> tuple[DataFrame, int]:
-    """Broadcast hint for a materialised table whose row count is within a limit.
+    """Store a DataFrame as Parquet under the session's checkpoint folder and read it back.
 
-    Returns the (possibly hinted) DataFrame and its row count.  Above the
-    limit the table is left to an ordinary shuffle join.
+    Later steps read only the columns and row groups they need, a lost executor
+    never forces a recomputation, and Spark knows the table's size when it picks
+    a join.  The folder is removed when the session's JVM ends.
     """
-    n = df.count()
-    return (F.broadcast(df) if n <= limit_rows else df), n
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -82,7 +82,7 @@ def staging_null_profile(staged: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(v.isNull()).alias(f"{c}__nulls"),
             F.count_if(v == "NULL").alias(f"{c}__null_texts"),
-            F.count_if(v.rlike(r"^\s*$")).alias(f"{c}__blanks"),
+            F.count_if(v.rlike(r"(?U)^\s*$")).alias(f"{c}__blanks"),
         ]
     wide = staged.agg(*aggs)
     return wide.select(

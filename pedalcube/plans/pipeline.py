@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcube.config import DEFAULT_RULES, Rules
-from pedalcube.operators import broadcast_if_small
 from pedalcube.plans import mileage, reports, stations, trips
 from pedalcube.schemas import STATION_SCHEMA
 from pedalcube.sources import csv_files, feed, staging
@@ -104,7 +103,7 @@ def _run(
     accepted = stations.station_table(staged, rules)
     store_table(accepted, f"{out_dir}/tables/stations")
     station_table = spark.read.schema(STATION_SCHEMA).parquet(f"{out_dir}/tables/stations")
-    station_table, n_stations = broadcast_if_small(station_table, rules.station_broadcast_limit)
+    n_stations = station_table.count()
     outputs.append(("stations", f"{out_dir}/tables/stations", station_table))
 
     distances = store_table(

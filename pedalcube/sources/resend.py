@@ -2,10 +2,9 @@
 
 Each delivery (``batch_id``) is the complete new version of one file.  For
 every re-delivered file the latest delivery wins (ties to the larger batch
-id) and replaces all earlier records of that file.  Only the winner table
-(one row per re-delivered file) is broadcast, after its size is checked; the
-staged records and deliveries are filtered where they lie, without a
-shuffle.
+id) and replaces all earlier records of that file.  The winner table
+has one row per re-delivered file; Spark broadcasts it while it is small, and
+the staged records and deliveries are then filtered where they lie.
 """
 
 from __future__ import annotations
@@ -13,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcube.operators import broadcast_if_small, materialize
+from pedalcube.operators import materialize
 from pedalcube.schemas import STAGING_COLUMNS
 
-# Re-delivered files up to this count are broadcast into the merge.
-WINNER_BROADCAST_LIMIT = 1_000_000
-
 
 def latest_deliveries(resend: DataFrame) -> DataFrame:
     """The winning batch of each re-delivered file name."""
@@ -30,7 +26,6 @@ def latest_deliveries(resend: DataFrame) -> DataFrame:
 def merge_resent(staged: DataFrame, resend: DataFrame) -> DataFrame:
     """Staged records with re-delivered files replaced by their latest delivery."""
     winners = materialize(latest_deliveries(resend))
-    winners, _ = broadcast_if_small(winners, WINNER_BROADCAST_LIMIT)
     kept = staged.select(*STAGING_COLUMNS).join(winners.select("file_name"), "file_name", "left_anti")
     fresh = resend.join(winners, ["file_name", "batch_id"], "left_semi")
     return kept.select(*STAGING_COLUMNS).unionByName(fresh.select(*STAGING_COLUMNS))

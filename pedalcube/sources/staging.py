@@ -15,8 +15,9 @@ from pedalcube.schemas import STAGING_SCHEMA
 
 _NULL_MARKER = "\u0000"
 
-_DIALECT = {
+DIALECT = {
     "header": "true",
+    "lineSep": "\n",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -31,7 +32,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     Each part file starts with the same header row of column names, so the
     dataset reads back with ``header`` and any number of parts.
     """
-    df.write.mode(mode).options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
+    df.write.mode(mode).options(**DIALECT, nullValue="", emptyValue='""').csv(path)
 
 
 def load_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_staging(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(STAGING_SCHEMA)
         .options(
-            **_DIALECT,
+            **DIALECT,
             mode="FAILFAST",
             columnPruning="false",
             enforceSchema="true",

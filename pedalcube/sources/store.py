@@ -15,18 +15,17 @@ def store_table(
 ) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (replacing it) and read it back.
 
-    A partitioned table is shuffled with a ``rebalance`` hint on the
-    partition column: adaptive execution gathers each value's rows into few
-    tasks (few files per folder) and splits any value too large for one task
-    into several, with no extra sampling pass over the input.  Each file is
-    sorted by the sort columns; readers that filter on the partition column
-    skip the other folders.  Reading back with the written schema keeps the
+    A partitioned table is dealt out by ranges of the partition column and the
+    sort columns, and each file is sorted: a value too large for one task gets
+    several files, whose ranges do not overlap.  Spark samples the input for
+    this, so it should be a stored table.  Readers that filter on the partition
+    column skip the other folders.  Reading back with the written schema keeps the
     partition column's type.
     """
     spark = df.sparkSession
     if partition_by:
         keys = [partition_by, *(sort_by or [])]
-        laid_out = df.hint("rebalance", partition_by).sortWithinPartitions(*keys)
+        laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         laid_out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
         laid_out = df.sortWithinPartitions(*sort_by) if sort_by else df

@@ -24,12 +24,11 @@ from pedalcube.schemas import STAGING_SCHEMA
 def staged_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 64
 ) -> DataFrame:
-    """Staged trip records arriving as Parquet files in a folder."""
+    """Staged trip records arriving in a folder, as Parquet files or as folders of them."""
     return (
         spark.readStream.schema(STAGING_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{file_glob}")
     )
 
 

@@ -19,12 +19,11 @@ from pedalcube.sources import feed
 def feed_line_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 64
 ) -> DataFrame:
-    """Feed lines arriving as Parquet files in a folder."""
+    """Feed lines arriving in a folder, as Parquet files or as folders of them."""
     return (
         spark.readStream.schema(FEED_LINE_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{file_glob}")
     )
 
 
