@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalcube.llm import exact_dedup, packing, quality_rules, simhash_dedup, source_mixing, token_files
+from pedalcube.llm import (
+    exact_dedup,
+    fuzzy_lines,
+    html_text,
+    licenses,
+    packing,
+    quality_rules,
+    repeated_spans,
+    simhash_dedup,
+    source_mixing,
+    token_files,
+)
 from pedalcube.llm.storage import shared_path
 from pedalcube.llm.token_text import tokenizer_json
 from pedalcube.sources.tables import read_table
@@ -40,3 +52,30 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in few bits."""
     return simhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_spans_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing every repeated 400-byte string leaves of each document."""
+    spans = repeated_spans.repeated_spans(read_table(spark, tables_dir, "documents"))
+    return spans.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return licenses.license_matches(read_table(spark, tables_dir, "documents"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with one occurrence of each group of near-equal lines."""
+    return fuzzy_lines.without_similar_lines(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.page_texts(read_table(spark, tables_dir, "pages"))
