@@ -110,4 +110,4 @@ def exact_duplicates(documents: DataFrame, **options) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without the copies that :func:`exact_duplicates` rejects."""
     kept = exact_duplicates(documents, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -168,4 +168,4 @@ def quality_verdicts(documents: DataFrame, min_words: int = 50, min_group: int =
 def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without those that :func:`quality_verdicts` rejects."""
     kept = quality_verdicts(documents, **options).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

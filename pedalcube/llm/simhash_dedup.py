@@ -172,4 +172,4 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """``documents`` with one document, that of the smallest doc_id, of each group of near copies."""
     kept = near_duplicates(documents, **options).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -107,6 +107,7 @@ def shares_of(schedule: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame, weights: Mapping[str, float] | None = None, **options) -> DataFrame:
     """``documents``, all of them, in the order of :func:`mixing_order`."""
     places = mixing_order(documents, weights, **options).groupBy(F.col("doc_id").alias("placed_id")).agg(F.min("position").alias("mix_position"))
-    placed = documents.join(places, F.col("doc_id").eqNullSafe(F.col("placed_id")))
-    ordered = placed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return ordered.drop("placed_id", "mix_position")
+    placed = documents.join(places, documents["doc_id"].eqNullSafe(places["placed_id"]))
+    position = places["mix_position"]
+    ordered = placed.repartitionByRange(position).sortWithinPartitions(position)
+    return ordered.select(*[documents[column] for column in documents.columns])

@@ -31,7 +31,10 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError("more than one space in a row")
-        ids = self.encode(self.before + word)
+        if word[-1] in ".," and word[-2:-1].isalpha():  # always a token of its own after a letter
+            ids = self[word[:-1]] + self.encode(word[-1])
+        else:
+            ids = self.encode(self.before + word)
         if len(self) >= self.most:
             self.clear()
         if len(word) <= 64:
