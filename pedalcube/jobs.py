@@ -172,6 +172,11 @@ def build_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_table(_facts(spark, tables_dir), "trip_facts", "period", ["start_time"])
 
 
+def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file, rows staged, typed and left after cleaning, to find files that load badly."""
+    return trips.file_load_summary(staged_trips(spark, tables_dir), RULES)
+
+
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows left and removed after each stage from staging to the fact table."""
     return trips.cleaning_funnel(staged_trips(spark, tables_dir), RULES)

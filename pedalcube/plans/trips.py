@@ -42,13 +42,14 @@ from pedalcube.operators.moments import exact_mean, exact_moment_sums, exact_sd
 from pedalcube.schemas import TRIP_COLUMNS, TYPED_COLUMNS
 
 
-def type_trips(staged: DataFrame) -> DataFrame:
+def type_trips(staged: DataFrame, *also: str) -> DataFrame:
     """Typed trips from staged records; repeated records stay repeated.
 
     Records whose start or end station id is null or the text ``NULL`` are
     dropped.  Duration, station ids and bike id must read as integers, and
     both times as one of the known spellings; anything else is an error.
     Birth year and gender are integers only when they are plain digits.
+    Staged columns named in ``also`` are kept as they are.
     """
     kept = drop_sentinel_rows(staged, ["start_station_id", "end_station_id"])
     return kept.select(
@@ -61,6 +62,7 @@ def type_trips(staged: DataFrame) -> DataFrame:
         F.col("user_type"),
         digits_or_null("birth_year").alias("birth_year"),
         digits_or_null("gender").alias("gender"),
+        *also,
     )
 
 
@@ -152,6 +154,36 @@ def trip_facts(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return clean_trips(stored_enriched(staged), rules)
 
 
+def _cleaning_flags(enriched: DataFrame, rules: Rules) -> tuple[DataFrame, list[Column]]:
+    """The trips with their z-score, and whether each is left after each cleaning step."""
+    known_flag = ~F.coalesce(unknown_user_or_gender(enriched), F.lit(False))
+    scored = with_duration_z(enriched, duration_moments(known_user_gender(enriched), rules))
+    duration_flag = known_flag & ~F.coalesce(_duration_delete(rules), F.lit(False))
+    return scored, [known_flag, duration_flag, duration_flag & F.coalesce(_age_kept(rules), F.lit(False))]
+
+
+def file_load_summary(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per export file: staged rows, typed rows and rows left after cleaning.
+
+    The duration moments are those of all files together.
+    """
+    typed = type_trips(staged, "file_name")
+    typed = materialize(
+        typed.select("file_name", "user_type", "gender", "trip_duration_sec", age_at("start_time", "birth_year").alias("age"))
+    )
+    scored, flags = _cleaning_flags(typed, rules)
+    loaded = scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("typed_rows"), F.count_if(flags[-1]).alias("clean_rows")
+    )
+    files = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("staged_rows"))
+    return files.join(loaded, "file_name", "left").select(
+        "file_name",
+        "staged_rows",
+        F.coalesce("typed_rows", F.lit(0)).alias("typed_rows"),
+        F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
+    )
+
+
 def cleaning_funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows left and removed after each stage from staging to the fact table.
 
@@ -160,14 +192,7 @@ def cleaning_funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     materialising each stage.
     """
     enriched = stored_enriched(staged)
-    known_flag = ~F.coalesce(unknown_user_or_gender(enriched), F.lit(False))
-    known = known_user_gender(enriched)
-    s = scalar_row(duration_moments(known, rules).select("mean_sec", "sd_sec"))
-    scored = enriched.withColumn(
-        "z_score", z_score("trip_duration_sec", s["mean_sec"], s["sd_sec"])
-    )
-    dur_flag = known_flag & ~F.coalesce(_duration_delete(rules), F.lit(False))
-    age_flag = dur_flag & F.coalesce(_age_kept(rules), F.lit(False))
+    scored, (known_flag, dur_flag, age_flag) = _cleaning_flags(enriched, rules)
     counts = scored.agg(
         F.count(F.lit(1)).alias("typed"),
         F.count_if(known_flag).alias("known_user_gender"),
