@@ -71,8 +71,9 @@ class TextEncoder:
         try:
             return self.line_end.join(map(self._line, text.split("\n")))
         except LookupError:
-            parts = BETWEEN_WORDS.split(text)
-            return self._encode(parts[0]) + b"".join([self._encode(" " + part) for part in parts[1:]])
+            first, *later = BETWEEN_WORDS.split(text)  # only the outer ends can have white space now
+            last = self._encode(" " + later.pop()) if later else b""
+            return self._encode(first) + b"".join(map(self.later.__getitem__, later)) + last
 
 
 @lru_cache(maxsize=2)
