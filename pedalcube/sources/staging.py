@@ -35,13 +35,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**DIALECT, nullValue="", emptyValue='""').csv(path)
 
 
-def load_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Bulk-load a consolidated CSV dataset into the sixteen text columns."""
+def load_staging(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Bulk-load a consolidated CSV dataset into the sixteen text columns.
+
+    With ``multi_line``, quoted values may hold line breaks; each file is then
+    read by one task, since it cannot be split at line ends.
+    """
     return (
         spark.read.schema(STAGING_SCHEMA)
         .options(
             **DIALECT,
             mode="FAILFAST",
+            multiLine=multi_line,
             columnPruning="false",
             enforceSchema="true",
             # An unquoted empty field comes back as the parser's null marker

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pedalcube import streaming_jobs
 from pedalcube.functions import great_circle_miles
 from pedalcube.plans import trips
+from pedalcube.schemas import STAGING_SCHEMA
 from pedalcube.sources.staging import load_staging, write_csv
 from pedalcube.sources.store import store_table
 
@@ -60,3 +61,11 @@ def test_files_of_a_large_period_do_not_overlap(spark, scratch_dir):
     files = stored.groupBy(F.input_file_name()).agg(F.min("start_time").alias("low"), F.max("start_time").alias("high"))
     files = files.orderBy("low").collect()
     assert len(files) > 1 and all(a["high"] < b["low"] for a, b in zip(files, files[1:]))
+
+
+def test_staging_values_with_line_breaks(spark, scratch_dir):
+    values = ["first\nsecond", "\r\n", 'a "quoted"\n,line', None, "", "plain"]
+    rows = spark.createDataFrame([(str(i), v, *["x"] * 14) for i, v in enumerate(values)], STAGING_SCHEMA)
+    write_csv(rows, f"{scratch_dir}/breaks")
+    loaded = load_staging(spark, f"{scratch_dir}/breaks", multi_line=True)
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, rows.collect()))
