@@ -55,16 +55,18 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     distinct = split.filter("id is not null").select("id", F.col("normal").alias("line")).distinct()
     marked = store(line_fingerprints(distinct), "line-fingerprints")
     block = lambda at, width: F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit((1 << width) - 1))
-    keys = [
-        F.struct(F.lit(i).alias("pair"), block(*a).alias("first"), block(*b).alias("second"))
-        for i, (a, b) in enumerate(combinations(BLOCKS, 2))
-    ]
-    keyed = marked.select("id", "fingerprint", F.explode(F.array(*keys)).alias("key")).select("id", "fingerprint", "key.*")
-    other = keyed.toDF("other", "other_print", "pair", "first", "second")
-    near = keyed.join(other, ["pair", "first", "second"]).filter(
-        (F.col("id") < F.col("other")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= MAX_BITS)
+    keys = [F.lit(i << 26) + F.shiftleft(block(*a), 13) + block(*b) for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
+    keys = F.explode(F.transform(F.array(*keys), lambda key: key.cast("int"))).alias("key")
+    keyed = marked.select("fingerprint").distinct().select("fingerprint", keys)
+    close = keyed.join(keyed.toDF("other_print", "key"), "key").filter(
+        (F.col("fingerprint") < F.col("other_print")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= MAX_BITS)
     )
-    near = store(near.select("id", "other").distinct(), "near-lines")
+    close = store(close.select("fingerprint", "other_print").distinct(), "near-fingerprints")
+    ids = marked.select("id", "fingerprint")
+    other = ids.toDF("other", "other_print")
+    equal = ids.join(other, F.col("fingerprint") == F.col("other_print")).filter("id < other")
+    near = close.join(ids, "fingerprint").join(other, "other_print").select("id", "other")
+    near = store(near.union(equal.select("id", "other")), "near-lines")
     texts = marked.select("id", "line")
     compared = near.join(texts, "id").join(texts.toDF("other", "other_line"), "other")
     longer = F.greatest(F.length("line"), F.length("other_line"))
