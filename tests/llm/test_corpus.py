@@ -2,6 +2,7 @@
 
 import collections
 import os
+import itertools
 import random
 import zlib
 
@@ -133,6 +134,27 @@ def test_similar_lines(spark):
     assert rows(found, "text", "n_dropped") == [(texts[0], 0), ("intro", 1), ("", 0), ("", 0), ("own line", 0)]
 
 
+def test_near_lines_equal_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    lines = []
+    for _ in range(3):
+        base = [word() for _ in range(300)]
+        lines += [" ".join([*base[:at], word(), *base[at + 1 :]]) for at in range(0, 300, 25)]
+    marks = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    prints = dict(fuzzy_lines.line_fingerprints(marks).select("id", "fingerprint").collect())
+    group, distances = list(range(len(lines))), set()
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        bits = ((prints[a] ^ prints[b]) & (1 << 64) - 1).bit_count()
+        if bits <= 3:  # variants of one line, which differ in two words at most
+            distances.add(bits)
+            group = [group[a] if g == group[b] else g for g in group]
+    assert {0, 1, 2, 3} <= distances
+    found = fuzzy_lines.similar_lines(documents(spark, lines)).orderBy("doc_id").select("group").collect()
+    same = lambda names: [names.index(name) for name in names]
+    assert same([row[0] for row in found]) == same(group)
+
+
 def test_visible_text():
     page = (
         "<html><head><title>t</title></head><body><h1>A  b</h1><p>x<b>y</b> z<p>second<br>line<ul><li>one<li>two<ol><li>k</ol></ul>"
