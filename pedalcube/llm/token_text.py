@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -21,20 +22,26 @@ def tokenizer_json(file: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Words(dict):
     """Ids of what stands before or after a single space, made at the first use."""
 
-    def __init__(self, encode, before: str, most: int):
+    def __init__(self, encode, encode_letters, most: int):
         super().__init__()
-        self.encode, self.before, self.most = encode, before, most
+        self.encode, self.encode_letters, self.most = encode, encode_letters, most
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError("more than one space in a row")
-        if word[-1] in ".," and word[-2:-1].isalpha():  # always a token of its own after a letter
-            ids = self[word[:-1]] + self.encode(word[-1])
+        if LATIN_LETTERS.fullmatch(word):
+            ids = self.encode_letters(word)
+        elif word[-1] in ".," and LATIN_LETTERS.fullmatch(word, len(word) - 2, len(word) - 1):  # always a token of its own after a letter
+            ids = self[word[:-1]] + self.encode(word[-1], "")
         else:
-            ids = self.encode(self.before + word)
+            ids = self.encode(word)
         if len(self) >= self.most:
             self.clear()
         if len(word) <= 64:
@@ -54,12 +61,32 @@ class TextEncoder:
     def __init__(self, json: str, most_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(json)
         self.tokenizer.encode_special_tokens = True
-        self.first = _Words(self._encode, "", most_words // 8)
-        self.later = _Words(self._encode, " ", most_words)
-        self.line_end = self._encode("\n")
+        self.model = self.tokenizer.model
+        self.letters = {i: self._symbols(chr(i)) for i in range(256) if LATIN_LETTERS.fullmatch(chr(i))}
+        self.signs = {sign: self._encode(sign) for sign in ".,\n"}
+        self.first = self._words("", most_words // 8)
+        self.later = self._words(" ", most_words)
+
+    def _symbols(self, text: str) -> str:
+        """What the tokenizer's model gets to see of a text that is not split."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _words(self, before: str, most: int) -> _Words:
+        start = self._symbols(before + "a")[:-1]
+
+        def encode(word: str, before: str = before) -> bytes:
+            return self.signs.get(before + word) or self._encode(before + word)
+
+        def encode_letters(word: str) -> bytes:
+            """A word of letters alone is never split, so that it can go straight to the model."""
+            return _packed([token.id for token in self.model.tokenize(start + word.translate(self.letters))])
+
+        return _Words(encode, encode_letters, most)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _line(self, line: str) -> bytes:
         first, *later = line.split(" ")
@@ -69,7 +96,7 @@ class TextEncoder:
         if not text:
             return b""
         try:
-            return self.line_end.join(map(self._line, text.split("\n")))
+            return self.signs["\n"].join(map(self._line, text.split("\n")))
         except LookupError:
             first, *later = BETWEEN_WORDS.split(text)  # only the outer ends can have white space now
             last = self._encode(" " + later.pop()) if later else b""

@@ -17,7 +17,7 @@ from test_dedup import documents, rows
 
 ODD = [
     None, "", " ", "\n", "a b  c", "  a b", "a \n b", "a\nb c", "a\n\nb", "x\x1c y", "don't  'll we'll", "İ I ß", "é à ̈ b",
-    "<|endoftext|> a", "1 2\t3", "end ", "One, two. Two.. é, 3. x., .", "\ta b", "a\r\nb", "word " * 3000, "日本語 テキスト",
+    "<|endoftext|> a", "1 2\t3", "end ", "One, two. Two.. é, 3. x., .", "\ta b", "a\r\nb", "word " * 3000, "日本語 テキスト", "a İ, b", "Été, Zoë. ÀÉß µm, ª",
 ]
 
 
