@@ -63,8 +63,9 @@ def _hashes(data: np.ndarray, base: int, windows: list[tuple[np.ndarray, np.ndar
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], limit: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (key, longer) whose key has another row; whole tells if that holds for both."""
-    for (key, longer, of, place), _ in key_runs(batches, limit):
+    """Rows sorted by key and mark whose key has another row; whole tells if it has the same longer prefix, too."""
+    for (key, mark, of), _ in key_runs(batches, limit):
+        longer, place = mark >> 32, (mark & 0xFFFFFFFF).astype(np.int32)
         same = np.concatenate(([False], key[1:] == key[:-1], [False]))
         both = np.concatenate(([False], (key[1:] == key[:-1]) & (longer[1:] == longer[:-1]), [False]))
         keep = same[1:] | same[:-1] | (len(key) > limit)
@@ -87,7 +88,7 @@ def _marked_starts(length: int, anchors: np.ndarray | None, span: int, period: i
     return known, maybe & ~known
 
 
-def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> DataFrame:
+def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 13) -> DataFrame:
     """The bytes of each text that lie in a ``span``-byte string found anywhere else too.
 
     For any two places there is an offset below the cover's period at which both
@@ -102,7 +103,8 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> Da
        ``span`` bytes are sorted, but only around samples that have a short prefix
        in common with one beside an open string, and equal neighbours repeat.
 
-    Prefixes are compared by 128-bit fingerprints in all.  Returns one row per
+    Prefixes are compared by 96-bit fingerprints in all: a key of 64 bits, and a mark
+    with 32 bits of the longer prefix above the place in the text.  Returns one row per
     row of ``documents``: doc_id, n_bytes, spans (start and end of each maximal
     run to remove) and kept (the bytes that stay).  A null text is an empty one.
     Matches do not cross documents; a row that is repeated matches its repeats.
@@ -114,15 +116,14 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> Da
     repeated_ids = documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
     row_key: Column = F.col("doc_id").cast("long") if repeated_ids.isEmpty() else F.xxhash64("doc_id", "text")
     texts = documents.select("doc_id", row_key.alias("of"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    names = ["key", "longer", "of", "place"]
-    schema = "key long, longer long, of long, place int"
+    names, schema = ["key", "mark", "of"], "key long, mark long, of long"
 
     def segments(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
         for at in range(0, len(body), SEGMENT):
             yield at, np.frombuffer(body, np.uint8, min(SEGMENT + long, len(body) - at), at)
 
     def rows(keys: np.ndarray, longer: np.ndarray, of: int, places: np.ndarray) -> pa.RecordBatch:
-        columns = [keys, longer, np.full(len(keys), of), places.astype(np.int32)]
+        columns = [keys, longer >> 32 << 32 | places, np.full(len(keys), of)]
         return pa.record_batch([pa.array(c) for c in columns], names)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +146,9 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> Da
     def open_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.int64)]
-            for length, anchors in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for anchors in batch.column(0):
                 code, key = (anchors.values.field(i).to_numpy() for i in (0, 1))
+                length = int(code.max() >> 1) + long  # or less, where the text ends before
                 still_open = np.cumsum(np.concatenate(([0], _marked_starts(length, code, span, period)[1])))
                 place = np.minimum(code >> 1, len(still_open) - 2)
                 near = still_open[place + 1] - still_open[np.clip((code >> 1) - period + 1, 0, place + 1)]
@@ -168,7 +170,7 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> Da
                 yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     def repeats(strings: DataFrame) -> DataFrame:
-        ordered = strings.repartition("key").sortWithinPartitions("key", "longer")
+        ordered = strings.repartition("key").sortWithinPartitions("key", "mark")
         return ordered.mapInArrow(_repeats, "key long, of long, place int, whole boolean")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +202,7 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 17) -> Da
     samples = store(repeats(texts.select("of", "body").mapInArrow(sampled, schema)), "repeated-samples")
     code = F.expr("place * 2L + int(whole)").alias("code")
     listed = store(samples.groupBy("of").agg(F.collect_list(F.struct(code, "key")).alias("samples")), "sample-lists")
-    lengths = texts.select("of", F.length("body").alias("length")).distinct()
-    keys = lengths.join(listed, "of").select("length", "samples").mapInArrow(open_keys, "key long")
+    keys = listed.select("samples").mapInArrow(open_keys, "key long")
     near_open = samples.join(store(keys.distinct(), "open-keys"), "key", "left_semi")
     near_open = store(near_open.groupBy("of").agg(F.collect_list(F.expr("place * 2L")).alias("near_open")), "near-open")
     open_texts = texts.join(near_open, "of").select("of", "body", "near_open").mapInArrow(remaining, schema)
