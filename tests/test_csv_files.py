@@ -33,6 +33,16 @@ def test_csv_folder_matches_feed_lines(spark, data_dir, scratch_dir):
     assert rows(csv_files.audit_headers(spark, folder)) == rows(feed.file_headers(lines))
 
 
+def test_counting_needs_no_fields(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/counted")
+    with open(f"{scratch_dir}/counted/201306.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(["header" + 14 * ",h", "1" + 14 * ",", "2" + 14 * ",x", 15 * ",", "3"]) + "\n")
+    scanned = csv_files.scan_csv_directory(spark, f"{scratch_dir}/counted")
+    assert csv_files.csv_records(scanned).count() == 2
+    assert csv_files.csv_quarantine(scanned).count() == 2
+    assert csv_files.csv_quarantine(scanned).select("file_name").distinct().count() == 1
+
+
 def test_pipeline_from_csv_folder_is_rerunnable(spark, data_dir, scratch_dir):
     lines = read_table(spark, f"{data_dir}/sf0.001", "feed_lines")
     folder = f"{scratch_dir}/exports"
