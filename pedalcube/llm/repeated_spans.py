@@ -7,16 +7,15 @@ samples, and to treat the remaining suffixes only where a sampled one repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcube.llm.runs import key_runs
 from pedalcube.llm.storage import store
 
 SEGMENT = 1 << 20
@@ -62,16 +61,30 @@ def _hashes(data: np.ndarray, base: int, windows: list[tuple[np.ndarray, np.ndar
     return out
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], limit: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by key and mark whose key has another row; whole tells if it has the same longer prefix, too."""
-    for (key, mark, of), _ in key_runs(batches, limit):
-        longer, place = mark >> 32, (mark & 0xFFFFFFFF).astype(np.int32)
-        same = np.concatenate(([False], key[1:] == key[:-1], [False]))
-        both = np.concatenate(([False], (key[1:] == key[:-1]) & (longer[1:] == longer[:-1]), [False]))
-        keep = same[1:] | same[:-1] | (len(key) > limit)
+def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by (key, longer) whose key has another row; whole tells if that holds for both.
+
+    Equal rows are neighbours, so that the last row of a batch, held until the next
+    one comes, is all that a key of any size needs.
+    """
+    held = [np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.int32)]
+    links = False, False  # of the held row to the one before it
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            rows = [np.concatenate((h, c.to_numpy(zero_copy_only=False))) for h, c in zip(held, batch.columns)]
+        done = len(rows[0]) - (batch is not None)
+        if done < 1:
+            held = rows
+            continue
+        key, longer, of, place = rows
+        same = key[1:] == key[:-1]
+        both = same & (longer[1:] == longer[:-1])
+        same, both = (np.concatenate(([link], x, [False])) for link, x in zip(links, (same, both)))
+        keep = np.flatnonzero((same[1:] | same[:-1])[:done])
         whole = (both[1:] | both[:-1])[keep]
-        columns = [pa.array(c) for c in (key[keep], of[keep], place[keep], whole)]
-        yield pa.record_batch(columns, ["key", "of", "place", "whole"])
+        yield pa.record_batch([pa.array(c) for c in (key[keep], of[keep], place[keep], whole)], ["key", "of", "place", "whole"])
+        held, links = [x[done:] for x in rows], (same[done], both[done])
 
 
 def _marked_starts(length: int, anchors: np.ndarray | None, span: int, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +116,9 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 13) -> Da
        ``span`` bytes are sorted, but only around samples that have a short prefix
        in common with one beside an open string, and equal neighbours repeat.
 
-    Prefixes are compared by 96-bit fingerprints in all: a key of 64 bits, and a mark
-    with 32 bits of the longer prefix above the place in the text.  Returns one row per
+    Prefixes are compared by 128-bit fingerprints in all: where many texts go on
+    differently after a shared passage, the 64 bits of the longer one alone tell
+    them apart.  Returns one row per
     row of ``documents``: doc_id, n_bytes, spans (start and end of each maximal
     run to remove) and kept (the bytes that stay).  A null text is an empty one.
     Matches do not cross documents; a row that is repeated matches its repeats.
@@ -116,14 +130,15 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 13) -> Da
     repeated_ids = documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
     row_key: Column = F.col("doc_id").cast("long") if repeated_ids.isEmpty() else F.xxhash64("doc_id", "text")
     texts = documents.select("doc_id", row_key.alias("of"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    names, schema = ["key", "mark", "of"], "key long, mark long, of long"
+    names = ["key", "longer", "of", "place"]
+    schema = "key long, longer long, of long, place int"
 
     def segments(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
         for at in range(0, len(body), SEGMENT):
             yield at, np.frombuffer(body, np.uint8, min(SEGMENT + long, len(body) - at), at)
 
     def rows(keys: np.ndarray, longer: np.ndarray, of: int, places: np.ndarray) -> pa.RecordBatch:
-        columns = [keys, longer >> 32 << 32 | places, np.full(len(keys), of)]
+        columns = [keys, longer, np.full(len(keys), of), places.astype(np.int32)]
         return pa.record_batch([pa.array(c) for c in columns], names)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +185,7 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 13) -> Da
                 yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     def repeats(strings: DataFrame) -> DataFrame:
-        ordered = strings.repartition("key").sortWithinPartitions("key", "mark")
+        ordered = strings.repartition("key").sortWithinPartitions("key", "longer")
         return ordered.mapInArrow(_repeats, "key long, of long, place int, whole boolean")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

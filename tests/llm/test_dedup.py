@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -127,3 +128,32 @@ def test_repeated_spans(spark):
     found = repeated_spans.repeated_spans(documents(spark, texts), span=90, prime=7).orderBy("doc_id").collect()
     got = [(r["n_bytes"], [tuple(s) for s in r["spans"]], bytes(r["kept"])) for r in found]
     assert got == list(removed([(t or "").encode() for t in texts], 90))
+
+
+def test_different_texts_after_a_shared_passage_stay(spark):
+    """Two continuations, found by trying many, whose hashes agree in the upper 32 bits."""
+    rng, length, shared = np.random.default_rng(7), 146, 40
+    passage, seen, pair = rng.integers(97, 123, shared, np.uint8), {}, None
+    starts = np.arange(7000) * length
+    while pair is None:
+        texts = np.hstack([np.tile(passage, (7000, 1)), rng.integers(97, 123, (7000, length - shared), np.uint8)])
+        hashes = repeated_spans._hashes(texts.ravel(), repeated_spans.BASES[0], [(starts, starts + length)])[0] >> 32
+        for text, upper in zip(texts, hashes.tolist()):
+            if upper in seen:
+                pair = [seen[upper].tobytes().decode(), text.tobytes().decode()]
+            seen[upper] = text
+    found = repeated_spans.repeated_spans(documents(spark, pair), span=90, prime=7)
+    assert [bytes(kept).decode() for (kept,) in rows(found, "kept")] == pair
+
+
+def test_repeats_do_not_depend_on_batches():
+    """A key with over 65,536 rows, of which the last two are equal and come in different batches."""
+    n = (1 << 16) + 2
+    longer = np.arange(n)
+    longer[-1] = longer[-2]
+    columns = [np.full(n, 5), longer, np.arange(n), np.zeros(n, np.int32)]
+    whole = pa.record_batch([pa.array(c) for c in columns], ["key", "longer", "of", "place"])
+    for cuts in ([0, n], [0, n - 1, n], [0, 1, 1, n - 2, n - 1, n]):
+        found = pa.Table.from_batches(repeated_spans._repeats([whole.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]))
+        assert found["of"].to_pylist() == list(range(n))
+        assert np.flatnonzero(found["whole"].to_numpy()).tolist() == [n - 2, n - 1]
