@@ -1,8 +1,7 @@
-"""Near-duplicate lines across documents, by SimHash, pigeonhole blocks and edit similarity."""
+"""Near-duplicate lines across documents, by shared long words and edit similarity."""
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 from pedalcube.llm.components import connected_components
 from pedalcube.llm.storage import store
 
-#: Bits of the five blocks that a fingerprint is cut into: where each starts, and its width.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-MAX_BITS = 3
-LANES = 0x0001000100010001
+#: Lines meet when they share three of their seven longest words.
+LONGEST, SHARED = 7, 3
 
 
 def normalised(line: Column) -> Column:
@@ -22,57 +19,48 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"\s+", " "))
 
 
-def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """id, line and 64-bit SimHash of each distinct normalised line (columns id, line).
+def line_keys(line: Column) -> Column:
+    """A key for each three of the line's seven longest words, most of which an edited line keeps.
 
-    Each sum counts four bits at once, 16 bits apart.
+    Long words are rare, so that few unlike lines share a key.  Words of equal
+    length are taken in the order of their hashes.  Lines with fewer than five
+    different words are filled up, so that they have keys, too.
     """
-    words = lines.withColumn("word", F.explode(F.split("line", " "))).withColumn("hash", F.xxhash64("word"))
-    sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(LANES))).alias(f"s{k}") for k in range(16)]
-    counted = words.groupBy("id", "line").agg(F.count("*").alias("n"), *sums)
-    bits = [
-        F.when(F.shiftrightunsigned(f"s{k}", 16 * j).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k + 16 * j)).otherwise(F.lit(0).cast("long"))
-        for k in range(16)
-        for j in range(4)
-    ]
-    return counted.select("id", "line", reduce(Column.bitwiseOR, bits).alias("fingerprint"))
+    rank = lambda word: F.shiftleft((31 - F.least(F.length(word), F.lit(31))).cast("long"), 58)
+    marks = F.array_distinct(F.transform(F.split(line, " "), lambda w: rank(w).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 6))))
+    missing = F.array_repeat(F.lit((1 << 63) - 1), F.greatest(5 - F.size(marks), F.lit(0)))
+    longest = F.slice(F.concat(F.sort_array(marks), missing), 1, LONGEST)
+    keys = lambda words: F.array(
+        *[F.when(F.get(words, F.lit(of[-1])).isNotNull(), F.xxhash64(*[F.get(words, F.lit(i)) for i in of])) for of in combinations(range(LONGEST), SHARED)]
+    )
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(F.array(longest), keys))))
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """One row per line of each document: doc_id, line_no, line, group, kept.
 
     Lines are compared without regard to case, digits and spacing.  Equal ones
-    form a group, and so do those whose fingerprints differ in up to 3 bits and
-    whose edit similarity (1 - distance / longer length) reaches ``similarity``,
-    directly or by way of others.  Of five blocks of a fingerprint, two are then
-    equal, so that pairs meet in a join on two blocks.  The occurrence with the
-    smallest doc_id and line number stays.  Lines with fewer than ``min_words``
-    words have no group and always stay.  A null text has no lines.
+    form a group, and so do those whose edit similarity (1 - distance / longer
+    length) reaches ``similarity``, directly or by way of others.  Of all pairs,
+    those that share a key of :func:`line_keys` are compared.  The occurrence with
+    the smallest doc_id and line number stays.  Lines with fewer than ``min_words``
+    words must be equal; empty ones have no group and always stay.  A null text
+    has no lines.
     """
     split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     split = split.withColumn("normal", normalised(F.col("line")))
-    split = split.withColumn("id", F.when(F.size(F.split("normal", " ")) >= min_words, F.xxhash64("normal")))
-    distinct = split.filter("id is not null").select("id", F.col("normal").alias("line")).distinct()
-    marked = store(line_fingerprints(distinct), "line-fingerprints")
-    block = lambda at, width: F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit((1 << width) - 1))
-    keys = [F.lit(i << 26) + F.shiftleft(block(*a), 13) + block(*b) for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    keys = F.explode(F.transform(F.array(*keys), lambda key: key.cast("int"))).alias("key")
-    keyed = marked.select("fingerprint").distinct().select("fingerprint", keys)
-    close = keyed.join(keyed.toDF("other_print", "key"), "key").filter(
-        (F.col("fingerprint") < F.col("other_print")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= MAX_BITS)
-    )
-    close = store(close.select("fingerprint", "other_print").distinct(), "near-fingerprints")
-    ids = marked.select("id", "fingerprint")
-    other = ids.toDF("other", "other_print")
-    equal = ids.join(other, F.col("fingerprint") == F.col("other_print")).filter("id < other")
-    near = close.join(ids, "fingerprint").join(other, "other_print").select("id", "other")
-    near = store(near.union(equal.select("id", "other")), "near-lines")
-    texts = marked.select("id", "line")
+    split = split.withColumn("id", F.when(F.col("normal") != "", F.xxhash64("normal")))
+    longer_lines = split.filter(F.size(F.split("normal", " ")) >= min_words)
+    texts = store(longer_lines.select("id", F.col("normal").alias("line")).distinct(), "distinct-lines")
+    keyed = texts.select("id", F.length("line").alias("length"), F.explode(line_keys(F.col("line"))).alias("key"))
+    keyed = store(keyed, "line-keys")
+    most = lambda length: F.floor(length * (1 - similarity) + 1e-9).cast("int")  # edits
+    alike = F.abs(F.col("length") - F.col("other_length")) <= most(F.greatest("length", "other_length"))
+    near = keyed.join(keyed.toDF("other", "other_length", "key"), "key").filter((F.col("id") < F.col("other")) & alike)
+    near = store(near.select("id", "other").distinct(), "near-lines")
     compared = near.join(texts, "id").join(texts.toDF("other", "other_line"), "other")
-    longer = F.greatest(F.length("line"), F.length("other_line"))
-    links = compared.filter(F.levenshtein("line", "other_line") <= longer * (1 - similarity)).select(
-        F.col("id").alias("a"), F.col("other").alias("b")
-    )
+    compared = compared.withColumn("most", most(F.greatest(F.length("line"), F.length("other_line"))))
+    links = compared.filter("levenshtein(line, other_line, most) >= 0").select(F.col("id").alias("a"), F.col("other").alias("b"))
     groups = connected_components(links).withColumnRenamed("node", "id")
     placed = split.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     places = store(placed.select("doc_id", "line_no", "group"), "line-places")

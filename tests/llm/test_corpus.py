@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from pedalcube.llm import fuzzy_lines, html_text, licenses, packing, quality_rules, source_mixing, token_files
 from pedalcube.llm import exact_dedup, repeated_spans, simhash_dedup
 from pedalcube.llm.token_text import TextEncoder, tokenizer_json
-from test_dedup import documents, rows
+from test_dedup import components, documents, rows
 
 ODD = [
     None, "", " ", "\n", "a b  c", "  a b", "a \n b", "a\nb c", "a\n\nb", "x\x1c y", "don't  'll we'll", "İ I ß", "é à ̈ b",
@@ -131,28 +131,40 @@ def test_similar_lines(spark):
     long = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(200))
     texts = [f"{long} 17\nown line", f"intro\n{long.upper()}  18", None, "", "own line"]
     found = fuzzy_lines.without_similar_lines(documents(spark, texts))
-    assert rows(found, "text", "n_dropped") == [(texts[0], 0), ("intro", 1), ("", 0), ("", 0), ("own line", 0)]
+    assert rows(found, "text", "n_dropped") == [(texts[0], 0), ("intro", 1), ("", 0), ("", 0), ("", 1)]
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
 def test_near_lines_equal_comparing_all_pairs(spark):
+    """Lines of 5 to 30 words, some with changed, added or lost words or letters."""
     rng = random.Random(3)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9)))
     lines = []
-    for _ in range(3):
-        base = [word() for _ in range(300)]
-        lines += [" ".join([*base[:at], word(), *base[at + 1 :]]) for at in range(0, 300, 25)]
-    marks = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
-    prints = dict(fuzzy_lines.line_fingerprints(marks).select("id", "fingerprint").collect())
-    group, distances = list(range(len(lines))), set()
-    for a, b in itertools.combinations(range(len(lines)), 2):
-        bits = ((prints[a] ^ prints[b]) & (1 << 64) - 1).bit_count()
-        if bits <= 3:  # variants of one line, which differ in two words at most
-            distances.add(bits)
-            group = [group[a] if g == group[b] else g for g in group]
-    assert {0, 1, 2, 3} <= distances
-    found = fuzzy_lines.similar_lines(documents(spark, lines)).orderBy("doc_id").select("group").collect()
-    same = lambda names: [names.index(name) for name in names]
-    assert same([row[0] for row in found]) == same(group)
+    for n in [5, 6, 8, 10, 10, 15, 20, 30] * 3:
+        base = [word() for _ in range(n)]
+        lines.append(" ".join(base))
+        for _ in range(2):
+            at, changed = rng.randrange(n), base[:]
+            changed[at : at + rng.randint(0, 1)] = [word()] * (n == 5 or rng.randint(0, 1))
+            lines.append(" ".join(changed))
+        lines.append("".join(rng.choice("abcdefgh") if c != " " and rng.random() < 0.05 else c for c in lines[-3]))
+    close = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(lines)), 2)
+        if abs(len(lines[a]) - len(lines[b])) <= (most := max(len(lines[a]), len(lines[b])) / 5) and edits(lines[a], lines[b]) <= most
+    ]
+    group = [row[0] for row in fuzzy_lines.similar_lines(documents(spark, lines)).orderBy("doc_id").select("group").collect()]
+    assert len(close) > 80 and sum(group[a] == group[b] for a, b in close) >= 0.95 * len(close)
+    whole = components(close, range(len(lines)))
+    assert all(whole[a] == whole[b] for a, b in itertools.combinations(range(len(lines)), 2) if group[a] == group[b])
 
 
 def test_visible_text():
