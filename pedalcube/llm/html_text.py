@@ -34,8 +34,12 @@ IMPLIED_END = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "caption"}, {"table"})),
-    "body": ({"head"}, set()),
 }
+#: What a head may hold; anything else ends it.
+METADATA = set("base basefont bgsound link meta noscript script style template title".split())
+#: End tags of table parts reach up to the table around them, others only up to the cell.
+TABLE_PARTS = set("table caption tbody thead tfoot tr td th".split())
+CELLS = set("table caption td th".split())
 DEEPEST = 200
 
 
@@ -87,12 +91,15 @@ def _close(stack: list[_Element]) -> None:
     done = stack.pop()
     if done.unseen:
         return
-    around = stack[-1]
-    if done.tag in ("td", "th"):
-        row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), around)
+    around, table = stack[-1], None
+    if done.tag in ("td", "th", "tr"):
+        table = next((e for e in reversed(stack) if e.tag == "table"), None)
+    if done.tag in ("td", "th") and table:
+        row = next(e for e in reversed(stack) if e.tag in ("tr", "table"))
         (row.rows[-1] if row.rows else row.rows.append([]) or row.rows[-1]).append(done.text())
     elif done.tag == "tr" and done.rows:
-        next((e for e in reversed(stack) if e.tag == "table"), around).rows.append(done.rows[0])
+        table.rows.append(done.rows[0])
+        table.parts.append((done.text(), False))
     elif done.tag == "table" and done.rows:
         done.parts.append((_aligned(done.rows), False))
         around.parts.append((done.text(), True))
@@ -106,13 +113,26 @@ def _close(stack: list[_Element]) -> None:
         around.parts += done.parts
 
 
+def _end(stack: list[_Element], tag: str) -> None:
+    """End the innermost element of this name, unless it lies outside the cell or table."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth].tag == tag:
+            while len(stack) > depth:
+                _close(stack)
+            return
+        if stack[depth].tag in CELLS and (tag not in TABLE_PARTS or stack[depth].tag == "table"):
+            return
+
+
 def visible_text(page: str | None) -> str:
     """The text that a page shows, block by block.
 
-    End tags that HTML lets authors leave out are implied.  Scripts, styles, the
+    End tags that HTML lets authors leave out are implied, and those that would end
+    an element around the current table cell are ignored.  Scripts, styles, the
     head and hidden elements are not shown.  Paragraphs, headings, lists and
     tables stand between empty lines; list items have their mark, table cells
-    are aligned in columns.  Elements over 200 deep lie flat in the one that
+    are aligned in columns.  Text between the cells comes before the table, and
+    cells without a table are blocks.  Elements over 200 deep lie flat in the one that
     holds them.  Null gives an empty text.
     """
     page = page or ""
@@ -120,6 +140,8 @@ def visible_text(page: str | None) -> str:
     while at < len(page):
         found = TOKEN.search(page, at)
         text = page[at : found.start() if found else len(page)]
+        if stack[-1].tag == "head" and text.strip():
+            _close(stack)
         if text and not stack[-1].unseen:
             text = html.unescape(text)
             stack[-1].parts.append(text)
@@ -131,11 +153,11 @@ def visible_text(page: str | None) -> str:
         if found[1]:
             if flat[tag]:
                 flat[tag] -= 1
-            elif any(element.tag == tag for element in stack):
-                while stack[-1].tag != tag:
-                    _close(stack)
-                _close(stack)
+            else:
+                _end(stack, tag)
             continue
+        if stack[-1].tag == "head" and tag not in METADATA:
+            _close(stack)
         if tag == "br":
             stack[-1].parts.append("\n" if stack[-1].exact else "\v")
         if tag in VOID:

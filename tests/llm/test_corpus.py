@@ -179,6 +179,24 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 5000 + "deep" + "</div>" * 5000 + " end") == "deep\nend"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<b><table><tr><td>x</b></td><td>y</td></tr><tr><td>z</td></tr></table>", "x | y\nz"),
+        ("<div><table><tr><td><p>x</div><td>y</table>end</div>", "x | y\n\nend"),
+        ("<table><tr><td><table><tr><td>in</table>x</td><td>y</table>", "in  x | y"),
+        ("<td>x</td><td>y</td>", "x\ny"),
+        ("<tr><td>x</td><td>y</td></tr>z", "x\ny\nz"),
+        ("<table><tr>loose<td>x</td> text<td>y</td></tr></table>", "loose text\nx | y"),
+        ("<html><head><title>t</title><meta charset=utf-8><p>x</p>y", "x\n\ny"),
+        ("<head><style>s</style>\n text", "text"),
+        ("<head><title>t</title></head><body>x", "x"),
+    ],
+)
+def test_visible_text_of_untidy_pages(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_empty_tables(spark, scratch_dir, tokenizer):
     none = documents(spark, [])
     token_files.write_token_files(none, f"{scratch_dir}/none", tokenizer)
