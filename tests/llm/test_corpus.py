@@ -126,6 +126,36 @@ def test_license_notices(spark):
     assert rows(found, "doc_id", "license") == [*zip(range(3, 7), licenses.NOTICES), (7, "MIT")]
 
 
+def test_standard_license_texts(spark):
+    """Wording as it stands in source files, with other line breaks, program names and holders."""
+    gpl = (
+        "# Frob is free software: you can redistribute it and/or modify\n it under the terms of the GNU {} as published by\n"
+        "the Free Software Foundation, either version {} of the License, or\n (at your option) any later version.\n\n Frob is distributed in the hope"
+    )
+    mit = (
+        "Copyright (c) 2020 A. Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+        "associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the "
+        "rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom "
+        "the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice"
+    )
+    bsd = licenses.BSD_CONDITIONS.replace(". ", ".\n\n ")
+    third = "\n3. Neither the name of Frob Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = {
+        mit: ["MIT"],
+        gpl.format("General Public License", 3): ["GPL-3.0"],
+        gpl.format("General Public License", 2): ["GPL-2.0"],
+        gpl.format("Lesser General Public License", 3): ["LGPL-3.0"],
+        bsd + " THIS SOFTWARE IS PROVIDED": ["BSD-2-Clause"],
+        bsd + third: ["BSD-3-Clause"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "The text is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Photos are licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License, 2012": ["CC-BY-SA-3.0"],
+        mit + " and more. " + gpl.format("General Public License", 3): ["MIT", "GPL-3.0"],
+    }
+    found = rows(licenses.license_matches(documents(spark, list(texts))), "doc_id", "license")
+    assert sorted(found) == sorted((i, name) for i, names in enumerate(texts.values()) for name in names)
+
+
 def test_similar_lines(spark):
     rng = random.Random(6)
     long = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(200))
