@@ -197,6 +197,12 @@ def test_near_lines_equal_comparing_all_pairs(spark):
     assert all(whole[a] == whole[b] for a, b in itertools.combinations(range(len(lines)), 2) if group[a] == group[b])
 
 
+def test_line_of_many_words(spark):
+    line = "one two three four " * 50_000
+    found = fuzzy_lines.similar_lines(documents(spark, [line, "other words stand in here", line])).orderBy("doc_id")
+    assert [r["kept"] for r in found.collect()] == [True, True, False]
+
+
 def test_visible_text():
     page = (
         "<html><head><title>t</title></head><body><h1>A  b</h1><p>x<b>y</b> z<p>second<br>line<ul><li>one<li>two<ol><li>k</ol></ul>"
