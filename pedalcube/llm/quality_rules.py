@@ -95,41 +95,64 @@ def _factor(moments: DataFrame, spreads: list[float]) -> DataFrame:
 
 
 def outlier_distances(
-    vectors: DataFrame, spreads: list[float], core: float = 0.75, steps: int = 3
+    vectors: DataFrame, spreads: list[float], core: float = 0.75, steps: int = 3, prior_rows: int = 20
 ) -> DataFrame:
     """Robust squared distance of each row of ``vectors`` within its group.
 
-    ``vectors`` has the columns row, group, f0, f1, ...  The estimate of each
-    group starts from medians; each step then takes mean and covariance of the
-    ``core`` share of rows that lie nearest by the last estimate, which lowers
-    the covariance's determinant until it settles.  Distances are scaled so that
-    their median is that of normal data.  Thresholds and moments are combined
-    before the shuffle, so that a group may hold most of the rows.
+    ``vectors`` has the columns row, pool, group, f0, f1, ...; a group lies in one
+    pool.  Each estimate starts from medians; each step then takes mean and
+    covariance of the ``core`` share of rows that lie nearest by the last
+    estimate, which lowers the covariance's determinant until it settles.
+    Distances are scaled so that their median is that of normal data.
+
+    Pools are estimated first.  A group's values are then averaged with its
+    pool's, which count as much as ``prior_rows`` rows of the group.  Thresholds and
+    moments are combined before the shuffle, so that a group may hold most of the rows.
     """
     size = range(len(spreads))
+    names = [f"m{i}" for i in size] + [f"c{i}{j}" for i in size for j in range(i + 1)]
     medians = [F.percentile_approx(f"f{i}", 0.5).alias(f"m{i}") for i in size]
-    spread = [F.lit(s * s).alias(f"c{i}{i}") for i, s in enumerate(spreads)]
-    none = [F.lit(0.0).alias(f"c{i}{j}") for i in size for j in range(i)]
-    estimate = store(_factor(vectors.groupBy("group").agg(*medians).select("*", *spread, *none), spreads), "estimate")
-    distances = lambda: vectors.join(estimate, "group").withColumn("distance", _distance(len(spreads)))
-    for _ in range(steps):
-        limits = distances().groupBy("group").agg(F.percentile_approx("distance", core).alias("limit"))
-        nearest = distances().join(limits, "group").filter("distance <= limit")
-        moments = [F.avg(f"f{i}").alias(f"m{i}") for i in size]
-        moments += [F.coalesce(F.covar_pop(f"f{i}", f"f{j}"), F.lit(0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
-        estimate = store(_factor(nearest.groupBy("group").agg(*moments), spreads), "estimate")
-    scale = distances().groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("median"))
-    scaled = distances().join(scale, "group")
-    return scaled.select("row", (F.col("distance") / F.greatest(F.col("median") / CHI2_MEDIAN, F.lit(1.0))).alias("distance"))
-
-
-def quality_verdicts(documents: DataFrame, min_words: int = 50, min_group: int = 200) -> DataFrame:
+    start = [F.lit(spreads[i] ** 2 if i == j else 0.0).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
+    moments = [F.avg(f"f{i}").alias(f"m{i}") for i in size]
+    moments += [F.coalesce(F.covar_pop(f"f{i}", f"f{j}"), F.lit(0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
+    own = F.col("rows") / (F.col("rows") + prior_rows)
+
+    def estimated(keys: list[str], pools: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Estimates with their scale, and the distances by them."""
+
+        def averaged(found: DataFrame, columns: list[str]) -> DataFrame:
+            if pools is None:
+                return found
+            prior = pools.select("pool", *[F.col(c).alias(f"pool_{c}") for c in columns])
+            mixed = {c: own * F.col(c) + (1 - own) * F.col(f"pool_{c}") for c in columns}
+            return found.join(prior, "pool").withColumns(mixed).drop(*[f"pool_{c}" for c in columns])
+
+        def settled(found: DataFrame) -> DataFrame:
+            return store(_factor(averaged(found, names), spreads).drop("rows"), "estimate")
+
+        count = F.count("*").alias("rows")
+        estimate = settled(vectors.groupBy(keys).agg(count, *medians).select("*", *start))
+        distances = lambda: vectors.join(estimate, keys).withColumn("distance", _distance(len(spreads)))
+        for _ in range(steps):
+            limits = distances().groupBy(keys).agg(F.percentile_approx("distance", core).alias("limit"))
+            nearest = distances().join(limits, keys).filter("distance <= limit")
+            estimate = settled(nearest.groupBy(keys).agg(count, *moments))
+        median = F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0))
+        scale = averaged(distances().groupBy(keys).agg(count, F.log(median).alias("scale")), ["scale"]).drop("rows")
+        return store(estimate.join(scale, keys), "scaled-estimate"), distances().join(scale, keys)
+
+    pools, _ = estimated(["pool"], None)
+    _, scaled = estimated(["pool", "group"], pools)
+    return scaled.select("row", (F.col("distance") / F.exp("scale")).alias("distance"))
+
+
+def quality_verdicts(documents: DataFrame, min_words: int = 50, prior_rows: int = 20) -> DataFrame:
     """Which documents pass the base rules and are no outliers for their language and source.
 
     A document fails the base rules with fewer than ``min_words`` words or with
     over half of them in repeated three-word windows.  The others are compared
-    within their language and source; sources with fewer than ``min_group`` of
-    them are taken together per language.  Returns one row per row of
+    within their language and source; the fewer of them a source has, the more
+    its language counts, by the weight of ``prior_rows`` documents.  Returns one row per row of
     ``documents``: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, n_lines, distance (null where the base
     rules failed).  Null languages and sources are groups like any other.
@@ -142,15 +165,10 @@ def quality_verdicts(documents: DataFrame, min_words: int = 50, min_group: int =
     )
     statistics = store(statistics, "text-statistics")
     passed = statistics.filter("not base_failed")
-    members = passed.groupBy("lang", "source").agg(F.count("*").alias("members"))
-    members = members.select(
-        F.struct("lang", "source").alias("of"),
-        F.xxhash64("lang", F.when(F.col("members") >= min_group, F.to_json(F.struct("source")))).alias("group"),
-    )
     features = [F.expr(value).cast("double").alias(f"f{i}") for i, (value, _) in enumerate(FEATURES.values())]
-    vectors = passed.select("row", F.struct("lang", "source").alias("of"), *features)
-    vectors = store(vectors.join(members, "of").drop("of"), "text-vectors")
-    distances = outlier_distances(vectors, [spread for _, spread in FEATURES.values()])
+    pool, group = F.xxhash64("lang"), F.xxhash64(F.to_json(F.struct("lang", "source")))
+    vectors = store(passed.select("row", pool.alias("pool"), group.alias("group"), *features), "text-vectors")
+    distances = outlier_distances(vectors, [spread for _, spread in FEATURES.values()], prior_rows=prior_rows)
     return statistics.join(distances, "row", "left").select(
         "doc_id",
         "n_words",

@@ -119,6 +119,17 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert sum(kept[:300]) >= 298 and not any(kept[300:])
 
 
+def test_small_sources_are_judged_by_their_own_style(spark):
+    """A clean source of 100 texts full of symbols stays; junk texts, each from a source of its own, go."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    text = lambda mark: " ".join(word() + mark * (rng.random() < 0.5) for _ in range(rng.randint(60, 200)))
+    made = [("plain", text("")) for _ in range(400)] + [("tables", text("|")) for _ in range(100)] + [(f"junk{i}", text("$$$")) for i in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", source) for i, (source, t) in enumerate(made)], "doc_id long, text string, lang string, source string")
+    kept = [k for (k,) in rows(quality_rules.quality_verdicts(docs), "kept")]
+    assert sum(kept[:400]) >= 396 and sum(kept[400:500]) >= 97 and not any(kept[500:])
+
+
 def test_license_notices(spark):
     filler = "some other words that say nothing here " * 9
     texts = [None, "", "x", *[filler + notice + " " + filler for notice in licenses.NOTICES.values()], "Released under the MIT license"]
