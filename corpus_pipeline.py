@@ -39,8 +39,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces in sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_json("word_bpe_49k.json"))
+    """Each document's pieces in sequences of 2048 tokens, numbered in the order of the mix."""
+    ordered = docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return pack_documents(ordered, tokenizer_json("word_bpe_49k.json"))
 
 
 STAGES = [

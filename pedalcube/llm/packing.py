@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pedalcube.llm.storage import store
 from pedalcube.llm.token_text import text_encoder
+from pedalcube.operators.ids import assign_row_ids
 
 #: From this class on, pieces of somewhat different lengths share a class.
 LOOSE_CLASS = 16
@@ -43,30 +44,32 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity
     ``tokenizer`` is the content of a tokenizer file.  Each document ends with
     ``end_id``; a null or empty text has this id alone.  Returns per piece:
     doc_id, start, length, ids (little-endian 32-bit integers), doc_tokens, and
-    its class, the task that cut it and its number among the task's pieces of
-    this class.
+    its class, the task that cut it, its number among the task's pieces of this
+    class, and turn, which grows in the order of the documents.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "class", "task", "number"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "class", "task", "number", "turn"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         seen, task = Counter(), TaskContext.get().partitionId()
+        turn = task << 40
         for batch in batches:
             of, columns = [], [[] for _ in names[1:]]
             for i, text in enumerate(batch.column(1)):
                 ids, start = encoder.ids(text.as_py()) + end, 0
                 for length, k in harmonic_cuts(len(ids) // 4, capacity):
                     of.append(i)
-                    row = (start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, k, task, seen[k])
+                    row = (start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, k, task, seen[k], turn)
                     for column, value in zip(columns, row):
                         column.append(value)
                     seen[k] += 1
+                    turn += 1
                     start += length
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch([batch.column(0).take(pa.array(of, pa.int64())), *map(pa.array, columns, kinds)], names)
 
-    schema = f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, class long, task long, number long"
+    schema = f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, class long, task long, number long, turn long"
     return store(documents.select("doc_id", "text").mapInArrow(cut, schema), "pieces")
 
 
@@ -77,8 +80,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     it, and every k pieces of class k make a sequence, whichever tasks they come
     from.  Only the last, incomplete sequence of each class is taken apart: these
     pieces, a bounded number at any size of input, go where they fit best.
-    Returns the columns of ``pieces`` but class, task and number, with
-    sequence_id and offset.
+    Sequences of all classes are then numbered together by their earliest piece,
+    so that they follow the order of the documents.  Returns the columns of
+    ``pieces`` but class, task, number and turn, with sequence_id and offset.
     """
     counts = pieces.groupBy("task", "class").agg(F.count("*").alias("count"))
     before = Window.partitionBy("class").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +125,11 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
     rest = rest.join(placed, ["class", "place"])
     columns += ["sequence_id", "offset"]
-    return exact.select(columns).unionByName(loose.select(columns)).unionByName(rest.select(columns))
+    packed = store(exact.select(columns).unionByName(loose.select(columns)).unionByName(rest.select(columns)), "packed-pieces")
+    first = packed.groupBy("sequence_id").agg(F.min("turn").alias("turn"))
+    order = assign_row_ids(first, ["turn"], "rank").select("sequence_id", (F.col("rank") - 1).alias("rank"))
+    ordered = packed.join(store(order, "sequence-order"), "sequence_id").withColumn("sequence_id", F.col("rank"))
+    return ordered.select([c for c in columns if c != "turn"])
 
 
 def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
@@ -140,5 +148,5 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capaci
     Returns per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     """
     pieces = token_pieces(documents, tokenizer, end_id, capacity)
-    columns = ["doc_id", "start", "length", "doc_tokens", "class", "task", "number"]
+    columns = ["doc_id", "start", "length", "doc_tokens", "class", "task", "number", "turn"]
     return place_pieces(pieces.select(*columns, F.crc32("ids").alias("ids_crc32")), capacity)

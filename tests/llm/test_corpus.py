@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pedalcube.llm import fuzzy_lines, html_text, licenses, packing, quality_rules, source_mixing, token_files
 from pedalcube.llm import exact_dedup, repeated_spans, simhash_dedup
 from pedalcube.llm.token_text import TextEncoder, tokenizer_json
@@ -77,6 +78,21 @@ def test_packing(spark, tokenizer):
     assert {r["sequence_id"]: len(r["ids"]) // 4 for r in whole} == dict(fill)
 
 
+def test_sequences_follow_the_mix(spark, scratch_dir):
+    """Sources of long and of short documents keep their shares of tokens in each part of the sequences."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    made = [(i, "word " * (2500 if i % 4 == 0 else 300), "long" if i % 4 == 0 else "short") for i in range(800)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    corpus_pipeline.mixing(spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
+    found = corpus_pipeline.packing(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").toPandas()
+    assert sorted(set(found.sequence_id)) == list(range(found.sequence_id.max() + 1))
+    found["part"] = found.sequence_id * 4 // (found.sequence_id.max() + 1)
+    shares = found[found.doc_id % 4 == 0].groupby("part").length.sum() / found.groupby("part").length.sum()
+    whole = found[found.doc_id % 4 == 0].length.sum() / found.length.sum()
+    assert len(shares) == 4 and (abs(shares - whole) < 0.08).all()
+
+
 def test_schedule_stays_within_a_block():
     shares = source_mixing.whole_shares({"a": 5, "b": 3, None: 1.5, "c": 0.5, "d": 0.001}, 100)
     seen, slots = collections.Counter(), source_mixing.pfair_schedule(shares)
