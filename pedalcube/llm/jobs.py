@@ -11,14 +11,16 @@ from pedalcube.llm import (
     html_text,
     licenses,
     packing,
+    quality_model,
     quality_rules,
     repeated_spans,
     simhash_dedup,
     source_mixing,
+    token_alignment,
     token_files,
 )
 from pedalcube.llm.storage import shared_path
-from pedalcube.llm.token_text import tokenizer_json
+from pedalcube.llm.token_text import tokenizer_json, tokenizer_model
 from pedalcube.sources.tables import read_table
 
 
@@ -79,3 +81,18 @@ def fuzzy_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible text of every web page."""
     return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same bytes, and how usual each document's links are."""
+    return token_alignment.align_tokenizers(
+        read_table(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), tokenizer_model("piece_bpe_32k.model")
+    )
+
+
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned quality of every document; a fifth of the labels is held out to test the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    scores = quality_model.score_quality(read_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

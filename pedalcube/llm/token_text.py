@@ -22,6 +22,11 @@ def tokenizer_json(file: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
 
 
+def tokenizer_model(file: str, folder: str | None = None) -> bytes:
+    """Content of a binary tokenizer file; see :func:`tokenizer_json`."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file).read_bytes()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
