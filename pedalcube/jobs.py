@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from pedalcube.config import DEFAULT_RULES, Rules
 from pedalcube.operators import materialize
-from pedalcube.plans import approx, audits, mileage, pipeline, profiles, reports, stations, trips
+from pedalcube.plans import (
+    approx,
+    audits,
+    demand,
+    fleet,
+    mileage,
+    pipeline,
+    profiles,
+    reports,
+    station_points,
+    stations,
+    trips,
+)
 from pedalcube.session import output_root
 from pedalcube.sources import feed, resend, staging, store
 from pedalcube.sources.tables import read_table
@@ -238,6 +250,12 @@ def station_coordinate_moments(spark: SparkSession, tables_dir: str) -> DataFram
     return stations.coordinate_moments(station_catalog(spark, tables_dir))
 
 
+def station_point_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart each station's recorded points lie, to tell moved stations from rounded coordinates."""
+    staged = staged_trips(spark, tables_dir)
+    return station_points.station_point_spread(stations.station_variants(staged), stations.station_catalog(staged), RULES)
+
+
 def build_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station table (coordinate z-scores within the limit); stored."""
     return store_table(stations.station_table(staged_trips(spark, tables_dir), RULES), "stations")
@@ -414,6 +432,21 @@ def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.station_hour_profile(_facts(spark, tables_dir))
 
 
+def peak_bikes_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day, the most bikes out on trips at one moment, to size the fleet."""
+    return fleet.peak_bikes_out(staged_trips(spark, tables_dir))
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes moved between two rides, to trace rebalancing."""
+    return fleet.bike_relocations(staged_trips(spark, tables_dir))
+
+
+def forecast_station_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected departures per station for the coming week, tested on the last known one."""
+    return demand.forecast_station_demand(_facts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 

@@ -45,7 +45,7 @@ def exact_sd(prefix: str = "", scale: int = 0) -> Column:
     n, sx, sxx = F.col(f"{prefix}n"), F.col(f"{prefix}sx"), F.col(f"{prefix}sxx")
     nd = n.cast(_EXACT)
     numerator = nd * sxx - sx * sx
-    var = _to_double(numerator) / (n * (n - 1)).cast("double")
+    var = _to_double(numerator) / _to_double(nd * (nd - 1))  # n * (n - 1) outgrows a long from 3 billion rows on
     if scale:
         var = var / F.lit(float(10 ** (2 * scale)))
     return F.when(n >= 2, F.sqrt(var))

@@ -1,8 +1,10 @@
 """Typing and cleaning rules on hand-built staged rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import staged
+from pedalcube.operators.moments import exact_sd
 from pedalcube.plans import trips
 
 
@@ -101,3 +103,11 @@ def test_cleaning_funnel_counts(spark):
         (4, "duration_ok", 11, 1),
         (5, "age_ok", 10, 1),
     ]
+
+
+def test_deviation_over_billions_of_rows(spark):
+    # Sums of ten billion trips, half of 100 and half of 300 seconds: the deviation is 100.
+    n = 10**10
+    sums = spark.createDataFrame([(n, str(200 * n), str(50_000 * n))], "n long, sx string, sxx string")
+    sums = sums.select("n", F.col("sx").cast("decimal(38,0)").alias("sx"), F.col("sxx").cast("decimal(38,0)").alias("sxx"))
+    assert sums.select(exact_sd()).first()[0] == pytest.approx(100)
