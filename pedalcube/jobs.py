@@ -29,7 +29,7 @@ from pedalcube.plans import (
     trips,
 )
 from pedalcube.session import output_root
-from pedalcube.sources import feed, resend, staging, store
+from pedalcube.sources import csv_files, feed, resend, staging, store
 from pedalcube.sources.tables import read_table
 
 RULES = DEFAULT_RULES
@@ -95,6 +95,17 @@ def consolidate_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.load_staging(spark, out)
 
 
+def import_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of monthly export files into the stored staging table, replacing an earlier import.
+
+    Quoted fields may span lines.  Each record is tagged with its file; records
+    with a wrong field count go to the table ``import_quarantine``.
+    """
+    scanned = csv_files.scan_csv_directory(spark, folder)
+    store_table(csv_files.csv_quarantine(scanned), "import_quarantine")
+    return store_table(csv_files.csv_records(scanned), "staging_import")
+
+
 def audit_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of every export file, written as CSV, to reveal schema drift."""
     headers = feed.file_headers(_feed(spark, tables_dir))

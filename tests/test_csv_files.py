@@ -43,6 +43,28 @@ def test_counting_needs_no_fields(spark, scratch_dir):
     assert csv_files.csv_quarantine(scanned).select("file_name").distinct().count() == 1
 
 
+def test_records_that_span_lines(spark, scratch_dir):
+    values = ["a\nb", "a\rb", "a\r\nb", ' "x", ', "NULL", "é\n\n", "\n", " "]
+    record = lambda i: ",".join(f'"{v}"' for v in [str(i), values[i].replace('"', '""'), *["x"] * 13])
+    folder = f"{scratch_dir}/lines"
+    os.makedirs(folder)
+    files = {
+        "a+ 1.csv": "duration,\"two\nlines\"\n" + "\n".join(map(record, range(8))) + "\n",
+        "no header.csv": "\n" + "\n".join(map(record, range(2))),
+        "windows.csv": "h\r\n" + "\r\n".join(map(record, range(3, 5))) + "\r\n",
+        "empty.csv": "",
+        "header.csv": "h\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    scanned = csv_files.scan_csv_directory(spark, folder)
+    found = {(r.file_name, int(r.trip_duration)): r.start_time for r in csv_files.csv_records(scanned).collect()}
+    expected = {"a+ 1.csv": range(8), "no header.csv": range(2), "windows.csv": range(3, 5)}
+    assert found == {(name, i): values[i] for name, numbers in expected.items() for i in numbers}
+    assert csv_files.csv_quarantine(scanned).count() == 0
+
+
 def test_pipeline_from_csv_folder_is_rerunnable(spark, data_dir, scratch_dir):
     lines = read_table(spark, f"{data_dir}/sf0.001", "feed_lines")
     folder = f"{scratch_dir}/exports"
