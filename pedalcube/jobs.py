@@ -5,16 +5,19 @@ Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``station_watch``), and returns its result as a DataFrame.  Jobs that build
 or publish tables also write them below the session's output folder
 (``spark.pedalcube.output.dir``): stored tables under ``tables/`` and CSV exports
-under ``exports/``; every rerun replaces what an earlier run wrote.
+under ``exports/``; every rerun replaces what an earlier run wrote.  Reports read
+the stored trip facts and stations; they are built when ``ride_log`` is new or
+has changed.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcube.config import DEFAULT_RULES, Rules
-from pedalcube.operators import materialize
+from pedalcube.config import DEFAULT_RULES
 from pedalcube.plans import (
     approx,
     audits,
@@ -28,9 +31,10 @@ from pedalcube.plans import (
     stations,
     trips,
 )
+from pedalcube.schemas import ENRICHED_SCHEMA, STATION_SCHEMA
 from pedalcube.session import output_root
 from pedalcube.sources import csv_files, feed, resend, staging, store
-from pedalcube.sources.tables import read_table
+from pedalcube.sources.tables import read_table, table_version
 
 RULES = DEFAULT_RULES
 
@@ -47,14 +51,22 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
-def _facts(spark: SparkSession, tables_dir: str, rules: Rules = RULES) -> DataFrame:
-    return trips.trip_facts(staged_trips(spark, tables_dir), rules)
+def _derived_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a table derived from this ``ride_log`` by these rules is stored."""
+    rules = hashlib.sha256(repr(RULES).encode()).hexdigest()[:8]
+    return _path(spark, "tables", f"{name}-{table_version(spark, tables_dir, 'ride_log')}-{rules}")
+
+
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trip facts that all reports read; the first report that needs them builds them."""
+    stored = store.stored_table(spark, _derived_path(spark, tables_dir, "trip_facts"), ENRICHED_SCHEMA)
+    return stored or build_trip_facts(spark, tables_dir)
 
 
-def _station_table(staged: DataFrame, rules: Rules = RULES) -> tuple[DataFrame, int]:
-    """The accepted stations, stored once, and their number."""
-    accepted = materialize(stations.station_table(staged, rules))
-    return accepted, accepted.count()
+def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored station table, built by the first job that needs it."""
+    stored = store.stored_table(spark, _derived_path(spark, tables_dir, "stations"), STATION_SCHEMA)
+    return stored or build_station_catalog(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- outputs
@@ -192,7 +204,8 @@ def duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned trip fact table, stored partitioned by period and sorted by start time."""
-    return store_table(_facts(spark, tables_dir), "trip_facts", "period", ["start_time"])
+    facts = trips.trip_facts(staged_trips(spark, tables_dir), RULES)
+    return store.store_table(facts, _derived_path(spark, tables_dir, "trip_facts"), "period", ["start_time"])
 
 
 def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +282,8 @@ def station_point_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station table (coordinate z-scores within the limit); stored."""
-    return store_table(stations.station_table(staged_trips(spark, tables_dir), RULES), "stations")
+    accepted = stations.station_table(staged_trips(spark, tables_dir), RULES)
+    return store.store_table(accepted, _derived_path(spark, tables_dir, "stations"))
 
 
 def station_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,8 +294,8 @@ def station_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle miles for every ordered pair of stations in the station table; stored."""
-    table, n = _station_table(staged_trips(spark, tables_dir))
-    return store_table(stations.distance_table(table, n, RULES), "distances")
+    table = _stations(spark, tables_dir)
+    return store_table(stations.distance_table(table, table.count(), RULES), "distances")
 
 
 # ---------------------------------------------------------------- reports
@@ -323,9 +337,7 @@ def duration_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bike_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Miles per bike since the end of 2019; stored and exported by total miles."""
-    staged = staged_trips(spark, tables_dir)
-    table, _ = _station_table(staged)
-    report = mileage.bike_mileage(trips.trip_facts(staged, RULES), table, RULES)
+    report = mileage.bike_mileage(*_facts_and_stations(spark, tables_dir), RULES)
     order = [F.col("total_aprox_miles").desc(), F.col("bike_id").asc()]
     return publish_report(report, "bike_mileage", order)
 
@@ -356,10 +368,8 @@ def busiest_stations_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- mileage
 
 
-def _facts_and_stations(spark: SparkSession, tables_dir: str):
-    staged = staged_trips(spark, tables_dir)
-    table, _ = _station_table(staged)
-    return trips.trip_facts(staged, RULES), table
+def _facts_and_stations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _facts(spark, tables_dir), _stations(spark, tables_dir)
 
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,8 +150,12 @@ def stored_enriched(staged: DataFrame) -> DataFrame:
 
 
 def trip_facts(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Staged records to the cleaned fact table, typing them once."""
-    return clean_trips(stored_enriched(staged), rules)
+    """Staged records to the cleaned fact table, computed once and stored in the checkpoint folder.
+
+    The duration moments read three columns of the staged records; the time texts
+    are parsed in the pass that writes the cleaned trips.
+    """
+    return materialize(clean_trips(enrich_trips(type_trips(staged)), rules))
 
 
 def _cleaning_flags(enriched: DataFrame, rules: Rules) -> tuple[DataFrame, list[Column]]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pedalcube.sources.staging import export_report
 
@@ -33,6 +34,14 @@ def store_table(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None where none was written to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return None
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def publish_report(df: DataFrame, table_path: str, export_path: str, order_by: list) -> DataFrame:
     """Store a report table, export it as sorted CSV with a header, return the stored table."""
     stored = store_table(df, table_path)
