@@ -30,6 +30,7 @@ from pedalcube.plans import (
     station_points,
     stations,
     trips,
+    updates,
 )
 from pedalcube.schemas import ENRICHED_SCHEMA, STATION_SCHEMA
 from pedalcube.session import output_root
@@ -165,11 +166,12 @@ def staging_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows with re-delivered files replaced by their latest delivery; stored."""
-    merged = resend.merge_resent(
-        staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend")
-    )
-    return store_table(merged, "staging_merged")
+    """Staged rows with re-delivered files replaced by their latest delivery.
+
+    The merged table is stored file by file, and a rerun writes only files that have a new delivery.
+    """
+    path = _derived_path(spark, tables_dir, "staging_merged")
+    return resend.store_merged(staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend"), path)
 
 
 # ---------------------------------------------------------------- trips
@@ -494,6 +496,22 @@ def run_trip_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_pipeline(spark, _feed(spark, tables_dir), _path(spark, "pipeline"), RULES)
 
 
+def update_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in new and re-delivered export files, rebuild all tables and reports, and count what changed.
+
+    One row per report.  Files taken in by an earlier run are not written again.
+    """
+    path = _derived_path(spark, tables_dir, "staging")
+    new = feed.feed_records(_feed(spark, tables_dir))
+    staged = resend.store_merged(staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend"), path, new)
+    built = {name: df for name, _, df in pipeline.build_tables(spark, staged, _path(spark, "updated"), RULES)}
+    facts, table = _facts_and_stations(spark, tables_dir)
+    before = pipeline.six_reports(facts, table, RULES)
+    before["duration_by_age"] = updates.exact_duration_by_age(facts)
+    built["duration_by_age"] = updates.exact_duration_by_age(built["trip_facts"])
+    return updates.all_changes(before, built)
+
+
 # ---------------------------------------------------------------- further reports
 
 

@@ -100,6 +100,20 @@ def _run(
     staged = staging.load_staging(spark, consolidated)
     outputs.append(("consolidated", consolidated, staged))
 
+    outputs += build_tables(spark, staged, out_dir, rules)
+    summary = [(name, path, df.count()) for name, path, df in outputs]
+    return spark.createDataFrame(summary, "output string, path string, no_rows long")
+
+
+def build_tables(
+    spark: SparkSession, staged: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> list[tuple[str, str, DataFrame]]:
+    """Replace the stored station, distance and trip tables and the six reports made from them.
+
+    Returns name, path and content of each.
+    """
+    outputs: list[tuple[str, str, DataFrame]] = []
+
     accepted = stations.station_table(staged, rules)
     store_table(accepted, f"{out_dir}/tables/stations")
     station_table = spark.read.schema(STATION_SCHEMA).parquet(f"{out_dir}/tables/stations")
@@ -124,6 +138,9 @@ def _run(
             order,
         )
         outputs.append((name, f"{out_dir}/exports/{name}", report))
+    return outputs
 
-    summary = [(name, path, df.count()) for name, path, df in outputs]
-    return spark.createDataFrame(summary, "output string, path string, no_rows long")
+
+def six_reports(facts: DataFrame, station_table: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The six reports over stored tables, without storing or exporting them."""
+    return {name: build(facts, station_table) for name, build, _ in _report_specs(rules)}

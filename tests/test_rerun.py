@@ -13,8 +13,8 @@ def test_merge_is_idempotent(spark, data_dir):
     tables = f"{data_dir}/odd"
     staged = read_table(spark, tables, "ride_log")
     deliveries = read_table(spark, tables, "ride_resend")
-    once = resend.merge_resent(staged, deliveries)
-    twice = resend.merge_resent(once, deliveries)
+    once, _ = resend.merge_resent(staged, deliveries)
+    twice, _ = resend.merge_resent(once, deliveries)
     assert rows(once) == rows(twice)
 
 
@@ -32,7 +32,7 @@ def test_latest_delivery_wins(spark):
         row = dict(DEFAULTS, file_name="a.csv", bike_id=bike)
         deliveries.append((batch, dt.datetime(2020, 9, day), *[row[c] for c in STAGING_COLUMNS]))
     schema = "batch_id long, delivered_at timestamp, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)
-    merged = resend.merge_resent(base, spark.createDataFrame(deliveries, schema))
+    merged, _ = resend.merge_resent(base, spark.createDataFrame(deliveries, schema))
     got = sorted((r.file_name, r.bike_id) for r in merged.collect())
     assert got == [("a.csv", "20"), ("a.csv", "21"), ("b.csv", "2")]
 
