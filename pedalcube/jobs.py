@@ -21,9 +21,11 @@ from pedalcube.config import DEFAULT_RULES
 from pedalcube.plans import (
     approx,
     audits,
+    cutoffs,
     demand,
     fleet,
     mileage,
+    numbered,
     pipeline,
     profiles,
     reports,
@@ -199,6 +201,29 @@ def duration_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.duration_moments(trips.known_user_gender(enrich_trips(spark, tables_dir)), RULES)
 
 
+def duration_cutoff_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each re-delivered file shifts the duration moments and the outlier cut-off."""
+    path = _derived_path(spark, tables_dir, "duration_sums")
+    return cutoffs.cutoff_history(*cutoffs.kept_sums(spark, path, staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend")), RULES)
+
+
+def append_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered trip table with the new export files appended; trips already stored keep their ids."""
+    lines = _feed(spark, tables_dir)
+    store_table(feed.ragged_lines(lines), "append_quarantine")
+    return numbered.append_files(spark, _derived_path(spark, tables_dir, "numbered_trips"), staged_trips(spark, tables_dir), feed.feed_records(lines))
+
+
+def find_rider_trips(
+    spark: SparkSession, tables_dir: str, user_type: str = "Subscriber", birth_year: int = 1990, gender: int = 2
+) -> DataFrame:
+    """All cleaned trips of one rider group, from a table laid out for such lookups."""
+    path = _derived_path(spark, tables_dir, "rider_trips")
+    table = store.stored_table(spark, path, ENRICHED_SCHEMA)
+    table = table or store.store_for_lookup(_facts(spark, tables_dir), path, ["birth_year", "gender", "user_type"])
+    return table.filter((F.col("user_type") == user_type) & (F.col("birth_year") == birth_year) & (F.col("gender") == gender))
+
+
 def duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips the cleaning removes for a duration z-score above the limit, with the score."""
     return trips.duration_outliers(enrich_trips(spark, tables_dir), RULES)

@@ -66,8 +66,8 @@ def type_trips(staged: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def enrich_trips(typed: DataFrame) -> DataFrame:
-    """Add calendar period, year and month text and rider age."""
+def enrich_trips(typed: DataFrame, *also: str) -> DataFrame:
+    """Add calendar period, year and month text and rider age; keep the columns named in ``also``."""
     period = period_key("start_time")
     return typed.select(
         *TYPED_COLUMNS,
@@ -75,6 +75,7 @@ def enrich_trips(typed: DataFrame) -> DataFrame:
         F.substring(period, 1, 4).alias("yr"),
         age_at("start_time", "birth_year").alias("age"),
         F.substring(period, 5, 2).alias("mnt"),
+        *also,
     )
 
 
@@ -90,8 +91,13 @@ def known_user_gender(enriched: DataFrame) -> DataFrame:
 
 def duration_moments(known: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: n_trips, mean_sec, sd_sec (sample) and the z-score cut-off in seconds."""
-    sums = known.agg(*exact_moment_sums(F.col("trip_duration_sec")))
+    return moments_of_sums(known.agg(*exact_moment_sums(F.col("trip_duration_sec"))), rules)
+
+
+def moments_of_sums(sums: DataFrame, rules: Rules = DEFAULT_RULES, *also: str) -> DataFrame:
+    """Duration moments and cut-off from ``n``, ``sx`` and ``sxx`` of each row."""
     m = sums.select(
+        *also,
         F.col("n").alias("n_trips"),
         exact_mean().alias("mean_sec"),
         exact_sd().alias("sd_sec"),

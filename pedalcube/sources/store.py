@@ -34,6 +34,20 @@ def store_table(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def store_for_lookup(df: DataFrame, path: str, keys: list[str], group_bytes: int = 16 << 20) -> DataFrame:
+    """Store ``df`` so that a filter on ``keys`` reads few of its row groups.
+
+    Rows are dealt out and sorted by the keys and then by all other columns, so
+    that a very common key fills several files.  Parquet keeps the least and
+    greatest value of each row group and page, and readers pass over those that
+    cannot hold a value.
+    """
+    order = [*keys, *[c for c in df.columns if c not in keys]]
+    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out.write.mode("overwrite").option("parquet.block.size", group_bytes).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path``, or None where none was written to its end."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
