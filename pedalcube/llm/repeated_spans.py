@@ -222,7 +222,7 @@ def repeated_spans(documents: DataFrame, span: int = 400, prime: int = 13) -> Da
     near_open = store(near_open.groupBy("of").agg(F.collect_list(F.expr("place * 2L")).alias("near_open")), "near-open")
     open_texts = texts.join(near_open, "of").select("of", "body", "near_open").mapInArrow(remaining, schema)
     anchors = listed.select("of", F.col("samples.code").alias("anchors"))
-    others = repeats(open_texts).filter("whole").groupBy("of").agg(F.collect_set("place").alias("others"))
+    others = store(repeats(open_texts).filter("whole").groupBy("of").agg(F.collect_set("place").alias("others")), "other-repeats")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (
         texts.join(anchors, "of", "left")

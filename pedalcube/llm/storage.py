@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,26 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of a query as soon as the query is done."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet and return it read back.
 
     It cuts the lineage, so that a lost executor costs no earlier step, and it
     fixes values that a second evaluation could give otherwise, such as row ids.
+    The shuffle files behind the table go once it is written.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with dropping_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
