@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcube.llm.storage import store
+from pedalcube.llm.storage import filtered_by_row, store
 
 
 def block_keys(block: Column, attempt: int) -> list[Column]:
@@ -109,5 +109,9 @@ def exact_duplicates(documents: DataFrame, **options) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without the copies that :func:`exact_duplicates` rejects."""
-    kept = exact_duplicates(documents, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        ids = exact_duplicates(rows, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
+        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+    return filtered_by_row(documents, kept)

@@ -132,16 +132,29 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return ordered.select([c for c in columns if c != "turn"])
 
 
-def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """The ids of each sequence on end: sequence_id, length, ids."""
-    whole = pieces.select("doc_id", "start", "ids").join(placed.select("doc_id", "start", "length", "sequence_id", "offset"), ["doc_id", "start"])
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return whole.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"),
-        F.aggregate(parts, F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"])).alias("ids"),
+def packed_sequences(pieces: DataFrame, placed: DataFrame, piece_key: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
+    """The ids of each sequence on end: sequence_id, length, ids, doc_ids (the documents of its pieces, in order)."""
+    places = placed.select(*dict.fromkeys([*piece_key, "doc_id", "length", "sequence_id", "offset"]))
+    whole = pieces.select(*piece_key, "ids").join(places, list(piece_key))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id")))
+    return whole.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts")).select(
+        "sequence_id",
+        "length",
+        F.aggregate("parts", F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"])).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
     )
 
 
+def training_sequences(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
+    """All documents as sequences of at most ``capacity`` token ids, in the order of the documents.
+
+    Returns per sequence: sequence_id, length, ids (little-endian 32-bit
+    integers) and doc_ids.  Null and empty texts have an end id alone.
+    """
+    pieces = token_pieces(documents, tokenizer, end_id, capacity).withColumn("piece", F.col("turn"))
+    return packed_sequences(pieces, place_pieces(pieces.drop("ids"), capacity), ("piece",))
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in sequences of at most ``capacity`` tokens.
 

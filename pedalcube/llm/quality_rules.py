@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcube.llm.storage import store
+from pedalcube.llm.storage import filtered_by_row, store
 
 SPACE, WORD_CHARACTER, SYMBOLS = r"[ \t-\r]+", r"[^ \t-\r]", r"[#*$%&|<>]"
 
@@ -134,7 +134,8 @@ def outlier_distances(
         estimate = settled(vectors.groupBy(keys).agg(count, *medians).select("*", *start))
         distances = lambda: vectors.join(estimate, keys).withColumn("distance", _distance(len(spreads)))
         for _ in range(steps):
-            limits = distances().groupBy(keys).agg(F.percentile_approx("distance", core).alias("limit"))
+            # Stored, so that Spark knows how small it is and leaves the vectors where they are.
+            limits = store(distances().groupBy(keys).agg(F.percentile_approx("distance", core).alias("limit")), "distance-limits")
             nearest = distances().join(limits, keys).filter("distance <= limit")
             estimate = settled(nearest.groupBy(keys).agg(count, *moments))
         median = F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0))
@@ -185,5 +186,9 @@ def quality_verdicts(documents: DataFrame, min_words: int = 50, prior_rows: int
 
 def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without those that :func:`quality_verdicts` rejects."""
-    kept = quality_verdicts(documents, **options).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        ids = quality_verdicts(rows, **options).filter("kept").select(F.col("doc_id").alias("kept_id"))
+        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+    return filtered_by_row(documents, kept)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalcube.llm.components import connected_components
 from pedalcube.llm.runs import key_runs
-from pedalcube.llm.storage import store
+from pedalcube.llm.storage import filtered_by_row, store
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
@@ -171,5 +171,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """``documents`` with one document, that of the smallest doc_id, of each group of near copies."""
-    kept = near_duplicates(documents, **options).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        ids = near_duplicates(rows, **options).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
+        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+    return filtered_by_row(documents, kept)

@@ -107,8 +107,10 @@ def shares_of(schedule: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame, weights: Mapping[str, float] | None = None, **options) -> DataFrame:
     """``documents``, all of them, in the order of :func:`mixing_order`.
 
-    The added column mix_position keeps the order, which stored files lose on reading.
+    The added column mix_position keeps the order, which stored files lose on
+    reading; it takes the place of one that is there already.
     """
+    documents = documents.drop("mix_position")
     places = mixing_order(documents, weights, **options).groupBy(F.col("doc_id").alias("placed_id")).agg(F.min("position").alias("mix_position"))
     placed = documents.join(places, documents["doc_id"].eqNullSafe(places["placed_id"]))
     position = places["mix_position"]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pedalcube.operators.ids import assign_row_ids
 from pedalcube.session import ensure_checkpoint_dir
 
 
@@ -45,3 +47,17 @@ def store(df: DataFrame, name: str) -> DataFrame:
     with dropping_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def filtered_by_row(documents: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``documents`` that ``kept`` returns, each judged by itself.
+
+    ``kept`` tells rows apart by doc_id.  Where doc_ids repeat, it gets a number in
+    its place that grows with it, and the rows have their own doc_id back afterwards.
+    """
+    if documents.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return kept(documents)
+    columns = documents.columns
+    numbered = assign_row_ids(documents, [F.col("doc_id").asc_nulls_first()], "number_of_row")
+    numbered = numbered.withColumn("own_doc_id", F.col("doc_id")).withColumn("doc_id", F.col("number_of_row"))
+    return kept(numbered).withColumn("doc_id", F.col("own_doc_id")).select(columns)

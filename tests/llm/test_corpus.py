@@ -85,7 +85,8 @@ def test_sequences_follow_the_mix(spark, scratch_dir):
     made = [(i, "word " * (2500 if i % 4 == 0 else 300), "long" if i % 4 == 0 else "short") for i in range(800)]
     docs = spark.createDataFrame(made, "doc_id long, text string, source string")
     corpus_pipeline.mixing(spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
-    found = corpus_pipeline.packing(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").toPandas()
+    mixed = spark.read.parquet(f"{scratch_dir}/mixed").repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    found = packing.pack_documents(mixed, tokenizer_json("word_bpe_49k.json")).toPandas()
     assert sorted(set(found.sequence_id)) == list(range(found.sequence_id.max() + 1))
     found["part"] = found.sequence_id * 4 // (found.sequence_id.max() + 1)
     shares = found[found.doc_id % 4 == 0].groupby("part").length.sum() / found.groupby("part").length.sum()
@@ -93,6 +94,37 @@ def test_sequences_follow_the_mix(spark, scratch_dir):
     assert len(shares) == 4 and (abs(shares - whole) < 0.08).all()
 
 
+def test_the_whole_pipeline(spark, scratch_dir):
+    """Training data hold every clean document once, and nothing of junk and copies."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    rng = random.Random(17)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(3000)]
+    clean = [" ".join(rng.choices(words, k=rng.randint(250, 350))) + "." for _ in range(120)]
+    texts = clean + clean[:20] + [text.upper() for text in clean[20:40]] + ["spam " * 200, None, "", "too short"]
+    made = [(i, text, None if i % 3 else "x", f"s{i % 2}", i, "old") for i, text in enumerate(texts)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars int, mix_position string")
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = corpus_pipeline.run(spark, scratch_dir).collect()
+    kept = {doc_id for row in found for doc_id in row.doc_ids}
+    assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in found)
+    copies = [{i, 120 + i} for i in range(40)]  # exact ones for the first half, in capitals for the second
+    assert all(len(kept & pair) <= 1 for pair in copies) and not kept & set(range(160, 164))
+    assert sum(bool(kept & pair) for pair in copies) + len(kept & set(range(40, 120))) >= 0.9 * 120
+    ids = np.concatenate([np.frombuffer(row.ids, "<u4") for row in found])
+    expected = np.concatenate([[*ids_of(tokenizer_json("word_bpe_49k.json"), texts[i]), 1] for i in kept])
+    assert sorted(ids.tolist()) == sorted(expected.tolist())
+    table.limit(0).write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_pages_that_never_end_a_tag():
+    """Time grows with the page, not with its square; what stands before the tag is shown."""
+    for tag in ("<a '", '<a "x', "<!", "<b x=\"'", "<a"):
+        assert html_text.visible_text("<p>seen</p>" + tag * 300_000) == "seen"
+    assert html_text.visible_text("1 < 2 and <b>3 > 2</b>") == "1 < 2 and 3 > 2"
+
+
 def test_schedule_stays_within_a_block():
     shares = source_mixing.whole_shares({"a": 5, "b": 3, None: 1.5, "c": 0.5, "d": 0.001}, 100)
     seen, slots = collections.Counter(), source_mixing.pfair_schedule(shares)

@@ -47,6 +47,14 @@ def test_dropping_keeps_the_columns(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(1,), (3,), (4,)]
 
 
+def test_dropping_repeated_rows(spark):
+    docs = documents(spark, ["a", "b", "a"])
+    twice = docs.union(docs).union(documents(spark, ["c"]).selectExpr("cast(null as long) doc_id", *docs.columns[1:]))
+    for drop in (exact_dedup.drop_exact_duplicates, simhash_dedup.drop_near_duplicates):
+        kept = drop(twice)
+        assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == ["a", "b", "c"]
+
+
 def test_repeated_rows_count_as_copies(spark):
     docs = documents(spark, ["a", "b"])
     found = exact_dedup.exact_duplicates(docs.union(docs))
