@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on what the stage before it
-kept.  Between stages the documents are stored as Parquet and read again.
+kept.  Between stages the documents are stored as Parquet and read again.  Null
+texts count as empty and repeated rows as documents of their own, in every stage;
+an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcube.llm.exact_dedup import drop_exact_duplicates
-from pedalcube.llm.packing import pack_documents
+from pedalcube.llm.packing import training_sequences
 from pedalcube.llm.quality_rules import drop_low_quality
 from pedalcube.llm.simhash_dedup import drop_near_duplicates
 from pedalcube.llm.source_mixing import mix_documents
@@ -39,9 +41,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces in sequences of 2048 tokens, numbered in the order of the mix."""
+    """Sequences of up to 2048 token ids, numbered in the order of the mix, with the documents in each."""
     ordered = docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return pack_documents(ordered, tokenizer_json("word_bpe_49k.json"))
+    return training_sequences(ordered, tokenizer_json("word_bpe_49k.json"))
 
 
 STAGES = [
