@@ -264,9 +264,9 @@ def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stations
 
 
-def station_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct spelling (name and point) of a station at either trip end."""
-    return stations.station_variants(staged_trips(spark, tables_dir))
+def station_variants(spark: SparkSession, tables_dir: str, station_ids: list[int] | None = None) -> DataFrame:
+    """Every distinct spelling (name and point) of a station at either trip end, or of the suspect stations listed."""
+    return stations.station_variants(staged_trips(spark, tables_dir), station_ids)
 
 
 def station_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

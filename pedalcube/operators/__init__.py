@@ -6,16 +6,11 @@ from pedalcube.operators.relational import (
     canonicalize,
     count_by,
     delete_where,
-    distinct_rows,
     drop_sentinel_rows,
     duplicate_keys,
     filter_in_list,
     filter_range,
-    global_moments,
     scalar_row,
-    summarize_by,
-    union_all,
-    union_distinct,
 )
 from pedalcube.operators.sizing import materialize
 from pedalcube.operators.topk import top_n_per_group
@@ -26,16 +21,11 @@ __all__ = [
     "canonicalize",
     "count_by",
     "delete_where",
-    "distinct_rows",
     "drop_sentinel_rows",
     "duplicate_keys",
     "filter_in_list",
     "filter_range",
-    "global_moments",
     "materialize",
     "scalar_row",
-    "summarize_by",
     "top_n_per_group",
-    "union_all",
-    "union_distinct",
 ]

@@ -76,20 +76,6 @@ def scalar_row(stats: DataFrame) -> Column:
     return stats.select(F.struct(*stats.columns).alias("s")).scalar()
 
 
-def global_moments(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """One row: count, mean and sample standard deviation of each column as doubles."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_samp(x).alias(f"{c}_sd")]
-    return df.agg(*aggs)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows that are equal in every column, nulls included, collapse to one."""
-    return df.distinct()
-
-
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "count") -> DataFrame:
     """Keys occurring more than once, with their counts (``GROUP BY ... HAVING``)."""
     return (
@@ -112,23 +98,3 @@ def canonicalize(df: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame
 def count_by(df: DataFrame, keys: list, name: str = "no_trips") -> DataFrame:
     """Row count per group; a null key forms its own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def summarize_by(df: DataFrame, keys: list, measure: str, prefix: str = "") -> DataFrame:
-    """Mean, exact sum and count of a measure per group."""
-    m = F.col(measure)
-    return df.groupBy(*keys).agg(
-        F.avg(m).alias(f"{prefix}avg"),
-        F.sum(m).alias(f"{prefix}sum"),
-        F.count(F.lit(1)).alias(f"{prefix}count"),
-    )
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Stack two DataFrames by position, keeping duplicates."""
-    return a.union(b)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Stack two DataFrames by position and remove duplicate rows (SQL ``UNION``)."""
-    return a.union(b).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalcube.config import DEFAULT_RULES, Rules
 from pedalcube.functions import great_circle_miles, parse_trip_time, strict_decimal, strict_int
-from pedalcube.operators import all_pairs, canonicalize, materialize, scalar_row
+from pedalcube.operators import all_pairs, canonicalize, filter_in_list, materialize, scalar_row
 from pedalcube.operators.moments import exact_mean, exact_moment_sums, exact_sd
 
 _SIDE_FIELDS = ["station_id", "station_name", "station_lat", "station_lon"]
@@ -60,9 +60,12 @@ def typed_sightings(staged: DataFrame, precision: int, scale: int, with_start_ti
     return s.select(*cols)
 
 
-def station_variants(staged: DataFrame) -> DataFrame:
-    """Every distinct (id, name, latitude, longitude) at 12 decimals."""
-    return typed_sightings(staged, 15, 12).distinct()
+def station_variants(staged: DataFrame, station_ids: list[int] | None = None) -> DataFrame:
+    """Every distinct (id, name, latitude, longitude) at 12 decimals, of all stations or of those listed."""
+    sightings = typed_sightings(staged, 15, 12)
+    if station_ids is not None:
+        sightings = filter_in_list(sightings, "station_id", station_ids)
+    return sightings.distinct()
 
 
 def station_variant_history(staged: DataFrame) -> DataFrame:
