@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pedalcube.config import DEFAULT_RULES
 from pedalcube.plans import (
     approx,
+    areas,
     audits,
     cutoffs,
     demand,
@@ -28,6 +29,8 @@ from pedalcube.plans import (
     numbered,
     pipeline,
     profiles,
+    rebalancing,
+    redeliveries,
     reports,
     station_points,
     stations,
@@ -176,6 +179,11 @@ def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resend.store_merged(staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend"), path)
 
 
+def review_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip by trip, what re-delivered files add, drop or correct, to review them before they are merged."""
+    return redeliveries.review_redeliveries(staged_trips(spark, tables_dir), read_table(spark, tables_dir, "ride_resend"))
+
+
 # ---------------------------------------------------------------- trips
 
 
@@ -495,6 +503,16 @@ def forecast_station_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.forecast_station_demand(_facts(spark, tables_dir))
 
 
+def plan_bike_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest truck moves that undo each day's drift of bikes, to plan nightly rebalancing."""
+    return rebalancing.plan_bike_moves(*_facts_and_stations(spark, tables_dir), RULES)
+
+
+def station_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of stations that riders mostly stay within, to plan service zones."""
+    return areas.station_areas(_facts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 

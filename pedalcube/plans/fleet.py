@@ -70,7 +70,7 @@ def peak_bikes_out(staged: DataFrame) -> DataFrame:
     )
 
 
-def _station(side: str) -> Column:
+def station_at(side: str) -> Column:
     """Station id of a trip end; null where it is unknown."""
     return strict_int(F.nullif(F.col(f"{side}_station_id"), F.lit("NULL")), "station id").alias(f"{side}_station")
 
@@ -84,7 +84,7 @@ def bike_relocations(staged: DataFrame) -> DataFrame:
     station is unknown, nor where the next trip starts before the last has ended.
     """
     trip = ["start_time", "end_time", "start_station", "end_station"]
-    trips = materialize(ride_times(staged, _station("start"), _station("end")).select("bike_id", "day", *trip).distinct())
+    trips = materialize(ride_times(staged, station_at("start"), station_at("end")).select("bike_id", "day", *trip).distinct())
     place = F.struct(
         "start_time", "end_time", F.col("start_station").isNull().alias("start_unknown"), "start_station", F.col("end_station").isNull().alias("end_unknown"), "end_station"
     )

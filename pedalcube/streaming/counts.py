@@ -1,7 +1,7 @@
-"""Running trip counts maintained while staged records stream in.
+"""Running trip counts and bike positions maintained while staged records stream in.
 
 The aggregates run in update mode without a watermark, so late records are
-never dropped: a late record updates its group's count in a later batch.
+never dropped: a late record updates its group in a later batch.
 Each micro-batch's updated groups are written to a change log, one folder
 per batch id (overwritten if a batch is replayed after a failure, so replays
 are idempotent); the current table is, per key, the row of the latest batch
@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcube.functions import period_key
+from pedalcube.plans.fleet import ride_times, station_at
 from pedalcube.plans.trips import type_trips
 from pedalcube.schemas import STAGING_SCHEMA
 
@@ -48,6 +49,20 @@ def hourly_departures(staged: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("no_trips"))
 
 
+def bike_positions(staged: DataFrame) -> DataFrame:
+    """Where each bike was last parked and since when, over every record, cleaned or not.
+
+    The last trip is the one that ends last; among equals the one that starts
+    last, then a known end station before an unknown one, then the greatest id.
+    So neither repeated records nor their order change a position.
+    """
+    trips = ride_times(staged, station_at("end"))
+    last = F.max(F.struct("end_time", "start_time", F.col("end_station").isNotNull().alias("known"), "end_station"))
+    return trips.groupBy("bike_id").agg(last.alias("last")).select(
+        "bike_id", F.col("last.end_station").alias("station_id"), F.col("last.end_time").alias("parked_at")
+    )
+
+
 def start_changelog(
     counts: DataFrame, out_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -65,10 +80,10 @@ def start_changelog(
     return writer.start()
 
 
-def current_counts(
+def current_rows(
     spark: SparkSession, out_dir: str, keys: list[str], schema: str
 ) -> DataFrame:
-    """The latest count of every key recorded in a change log.
+    """The latest row of every key recorded in a change log of columns ``schema``.
 
     When the log has been compacted, the latest snapshot stands for every
     batch up to its batch id, and only later batches are read (the batch id
@@ -84,8 +99,9 @@ def current_counts(
             .select(*[c for c in changes.columns if c != "batch_id"], F.col("upto").alias("batch_id"))
         )
         changes = snapshot.unionByName(changes.filter(F.col("batch_id") > upto))
-    latest = changes.groupBy(*keys).agg(F.max_by("no_trips", "batch_id").alias("no_trips"))
-    return latest.select(*keys, "no_trips")
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
@@ -116,6 +132,6 @@ def compact_changelog(
         return None
     if last is None or last == _latest_snapshot(spark, out_dir):
         return last
-    current = current_counts(spark, out_dir, keys, schema)
+    current = current_rows(spark, out_dir, keys, schema)
     current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
     return last

@@ -38,7 +38,7 @@ def stream_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts.start_changelog(counts.period_user_counts(staged), out).awaitTermination()
     keys, schema = ["period", "user_type"], "period string, user_type string, no_trips long"
     counts.compact_changelog(spark, out, keys, schema)
-    return counts.current_counts(spark, out, keys, schema)
+    return counts.current_rows(spark, out, keys, schema)
 
 
 def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,4 +49,14 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["start_station_id", "window_start"]
     schema = "start_station_id int, window_start timestamp_ntz, no_trips long"
     counts.compact_changelog(spark, out, keys, schema)
-    return counts.current_counts(spark, out, keys, schema)
+    return counts.current_rows(spark, out, keys, schema)
+
+
+def stream_bike_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each bike was last parked and since when, over all arrived records."""
+    out = _state_dir(spark, "bike_positions", tables_dir)
+    staged = counts.staged_stream(spark, tables_dir, "ride_log*.parquet")
+    counts.start_changelog(counts.bike_positions(staged), out).awaitTermination()
+    keys, schema = ["bike_id"], "bike_id int, station_id int, parked_at timestamp_ntz"
+    counts.compact_changelog(spark, out, keys, schema)
+    return counts.current_rows(spark, out, keys, schema)

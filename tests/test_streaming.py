@@ -83,7 +83,7 @@ def test_late_rows_update_earlier_groups_across_batches(spark, data_dir, scratch
     counts.start_changelog(counts.period_user_counts(stream), out).awaitTermination()
     changes = spark.read.parquet(f"{out}/changes")
     assert changes.select("batch_id").distinct().count() == 5
-    got = counts.current_counts(spark, out, ["period", "user_type"], "period string, user_type string, no_trips long")
+    got = counts.current_rows(spark, out, ["period", "user_type"], "period string, user_type string, no_trips long")
     typed = jobs.type_trips(spark, f"{data_dir}/sf0.001")
     want = typed.groupBy(period_key("start_time").alias("period"), "user_type").agg(
         F.count(F.lit(1)).alias("no_trips")
@@ -111,13 +111,32 @@ def test_compaction_keeps_counts_and_later_batches(spark, data_dir, scratch_dir)
     for f in files[:2]:
         shutil.copy(f"{src}/{f}", arrivals)
     run()
-    before = rows(counts.current_counts(spark, out, keys, schema))
+    before = rows(counts.current_rows(spark, out, keys, schema))
     assert counts.compact_changelog(spark, out, keys, schema) == 1
-    assert rows(counts.current_counts(spark, out, keys, schema)) == before
+    assert rows(counts.current_rows(spark, out, keys, schema)) == before
     for f in files[2:]:
         shutil.copy(f"{src}/{f}", arrivals)
     run()
-    full = rows(counts.current_counts(spark, out, keys, schema))
+    full = rows(counts.current_rows(spark, out, keys, schema))
     counts.compact_changelog(spark, out, keys, schema)
-    assert rows(counts.current_counts(spark, out, keys, schema)) == full
+    assert rows(counts.current_rows(spark, out, keys, schema)) == full
     assert sum(r[2] for r in full) == jobs.type_trips(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_late_trips_leave_bikes_where_they_are(spark, scratch_dir):
+    """Each file is a batch; the run stops after every one and goes on from its checkpoint."""
+    from builders import staged
+    from pedalcube.streaming import counts
+
+    def arrive(*trips):
+        made = [{"bike_id": "7", "start_time": f"2019-07-{day} 08:00:00", "stop_time": f"2019-07-{day} 09:00:00", "end_station_id": end} for day, end in trips]
+        staged(spark, made).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/rides")
+        stream = counts.staged_stream(spark, f"{scratch_dir}/rides")
+        counts.start_changelog(counts.bike_positions(stream), f"{scratch_dir}/state").awaitTermination()
+        found = counts.current_rows(spark, f"{scratch_dir}/state", ["bike_id"], "bike_id int, station_id int, parked_at timestamp_ntz")
+        return [(row.station_id, row.parked_at.day) for row in found.collect()]
+
+    assert arrive(("05", "1"), ("04", "2")) == [(1, 5)]
+    assert arrive(("03", "3"), ("05", "1")) == [(1, 5)]
+    assert arrive(("06", "NULL")) == [(None, 6)]
+    assert arrive(("06", "4"), ("01", "9")) == [(4, 6)]
