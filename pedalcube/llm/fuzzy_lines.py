@@ -80,9 +80,10 @@ def without_similar_lines(documents: DataFrame, **options) -> DataFrame:
     joined = documents.select("doc_id", "text").join(dropped, F.col("doc_id").eqNullSafe(F.col("of")), "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     gone = F.coalesce("dropped", F.array().cast("array<int>"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return joined.withColumns({"lines": lines, "gone": gone}).select(
         "doc_id",
-        F.array_join(F.filter("lines", lambda line, i: ~F.array_contains("gone", i)), "\n").alias("text"),
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("text"),
         F.size("lines").alias("n_lines"),
         F.size("gone").alias("n_dropped"),
     )

@@ -5,6 +5,7 @@ import os
 import itertools
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -125,24 +126,41 @@ def test_pages_that_never_end_a_tag():
     assert html_text.visible_text("1 < 2 and <b>3 > 2</b>") == "1 < 2 and 3 > 2"
 
 
-def test_schedule_stays_within_a_block():
-    shares = source_mixing.whole_shares({"a": 5, "b": 3, None: 1.5, "c": 0.5, "d": 0.001}, 100)
-    seen, slots = collections.Counter(), source_mixing.pfair_schedule(shares)
-    for slot, (source, i) in enumerate(slots, 1):
-        assert i == seen[source]
+@pytest.mark.parametrize("weights", [[5, 3, 1.5, 0.5, 0.0007], [0.1] * 10, [1 / 3, 1 / 7, 1 / 11, 0.9], [1]])
+def test_schedule_stays_within_a_block_of_exact_weights(weights):
+    """Also over a long run, and for a source that is due once in many thousand blocks."""
+    run, total = 50_000, sum(map(Fraction, weights))
+    slots = source_mixing.pfair_slots([run] * len(weights), weights)
+    assert sorted(itertools.chain(*slots)) == list(range(run * len(weights)))
+    order = sorted((slot, source) for source, taken in enumerate(slots) for slot in taken if slot < run)
+    seen = [0] * len(weights)
+    shares = [Fraction(weight) / total for weight in weights]
+    exact = [(share.numerator, share.denominator) for share in shares]
+    for slot, source in order:
         seen[source] += 1
-        assert all(abs(seen[s] - slot * share / len(slots)) < 1 for s, share in shares.items())
+        assert all(abs(seen[s] * below - (slot + 1) * above) < below for s, (above, below) in enumerate(exact))
 
 
 def test_mixing_places_every_document(spark):
     docs = spark.createDataFrame([(i, "t", None if i % 7 == 0 else f"s{i % 3 // 2}") for i in range(400)], "doc_id long, text string, source string")
-    found = source_mixing.mixing_order(docs, {"s0": 1, "s1": 1}, block_documents=1, period=20, bucket_rows=30).toPandas()
+    found = source_mixing.mixing_order(docs, {"s0": 1, "s1": 1}, block_documents=1, bucket_rows=30).toPandas()
     assert sorted(found.doc_id) == list(range(400)) and sorted(found.position) == list(range(400))
     early = found[(found.position < 200) & found.source.notna()].source.value_counts()
     assert abs(early["s0"] - early["s1"]) <= 2
     assert sorted(r.doc_id for r in source_mixing.mix_documents(docs).collect()) == list(range(400))
 
 
+def test_every_source_keeps_its_share_all_along(spark):
+    """One large source, one small one, and many that do not fill a block."""
+    source = lambda i: "large" if i % 3 else "small" if i % 30 == 0 else None if i % 9 == 0 else f"host{i}"
+    docs = spark.createDataFrame([(i, "t", source(i)) for i in range(3000)], "doc_id long, text string, source string")
+    found = source_mixing.mixing_order(docs, most_blocks=300, bucket_rows=500).toPandas().sort_values("position")
+    assert found.slot.is_monotonic_increasing and found.groupby("slot").size().max() == 10
+    for name, rows_of in found.fillna({"source": "none"}).groupby("source"):
+        taken = np.arange(1, len(rows_of) + 1)
+        assert (abs(taken - (rows_of.position + 1) * len(rows_of) / 3000) < 2 * 10).all(), name
+
+
 def test_text_statistics(spark):
     texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n \ny", "# $a <b>", "é ü\x0bz", "a a a a a", "one two three " * 40 + "end"]
 
