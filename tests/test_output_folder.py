@@ -7,6 +7,7 @@ from pedalcube import jobs, session, streaming_jobs
 JOBS = [
     jobs.active_bikes_by_month,
     jobs.append_trip_files,
+    jobs.audit_file_headers,
 ]
 
 
