@@ -8,6 +8,7 @@ JOBS = [
     jobs.active_bikes_by_month,
     jobs.append_trip_files,
     jobs.audit_file_headers,
+    jobs.approx_frequent_routes,
 ]
 
 
