@@ -9,6 +9,7 @@ JOBS = [
     jobs.append_trip_files,
     jobs.audit_file_headers,
     jobs.approx_frequent_routes,
+    jobs.approx_active_bikes_by_month,
 ]
 
 
