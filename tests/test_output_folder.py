@@ -10,6 +10,7 @@ JOBS = [
     jobs.audit_file_headers,
     jobs.approx_frequent_routes,
     jobs.approx_active_bikes_by_month,
+    jobs.approx_duration_quantiles_by_age,
 ]
 
 
