@@ -11,6 +11,7 @@ JOBS = [
     jobs.approx_frequent_routes,
     jobs.approx_active_bikes_by_month,
     jobs.approx_duration_quantiles_by_age,
+    jobs.build_distance_table,
 ]
 
 
