@@ -12,6 +12,7 @@ JOBS = [
     jobs.approx_active_bikes_by_month,
     jobs.approx_duration_quantiles_by_age,
     jobs.build_distance_table,
+    jobs.busiest_stations_top10,
 ]
 
 
