@@ -13,6 +13,7 @@ JOBS = [
     jobs.approx_duration_quantiles_by_age,
     jobs.build_distance_table,
     jobs.busiest_stations_top10,
+    jobs.build_station_catalog,
 ]
 
 
