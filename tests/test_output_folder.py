@@ -14,6 +14,7 @@ JOBS = [
     jobs.build_distance_table,
     jobs.busiest_stations_top10,
     jobs.build_station_catalog,
+    jobs.bike_monthly_usage,
 ]
 
 
