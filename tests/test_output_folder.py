@@ -15,6 +15,7 @@ JOBS = [
     jobs.busiest_stations_top10,
     jobs.build_station_catalog,
     jobs.bike_monthly_usage,
+    jobs.consolidate_trip_files,
 ]
 
 
