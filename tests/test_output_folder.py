@@ -16,6 +16,7 @@ JOBS = [
     jobs.build_station_catalog,
     jobs.bike_monthly_usage,
     jobs.consolidate_trip_files,
+    jobs.bike_mileage,
 ]
 
 
