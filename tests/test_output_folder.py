@@ -17,6 +17,7 @@ JOBS = [
     jobs.bike_monthly_usage,
     jobs.consolidate_trip_files,
     jobs.bike_mileage,
+    jobs.build_trip_facts,
 ]
 
 
