@@ -18,6 +18,7 @@ JOBS = [
     jobs.consolidate_trip_files,
     jobs.bike_mileage,
     jobs.build_trip_facts,
+    jobs.daily_ridership,
 ]
 
 
