@@ -19,6 +19,7 @@ JOBS = [
     jobs.bike_mileage,
     jobs.build_trip_facts,
     jobs.daily_ridership,
+    jobs.find_rider_trips,
 ]
 
 
