@@ -20,6 +20,7 @@ JOBS = [
     jobs.build_trip_facts,
     jobs.daily_ridership,
     jobs.find_rider_trips,
+    jobs.duration_by_age,
 ]
 
 
