@@ -21,6 +21,7 @@ JOBS = [
     jobs.daily_ridership,
     jobs.find_rider_trips,
     jobs.duration_by_age,
+    jobs.duration_cutoff_history,
 ]
 
 
