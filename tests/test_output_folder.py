@@ -22,6 +22,7 @@ JOBS = [
     jobs.find_rider_trips,
     jobs.duration_by_age,
     jobs.duration_cutoff_history,
+    jobs.gender_age_distribution,
 ]
 
 
