@@ -23,6 +23,7 @@ JOBS = [
     jobs.duration_by_age,
     jobs.duration_cutoff_history,
     jobs.gender_age_distribution,
+    jobs.forecast_station_demand,
 ]
 
 
