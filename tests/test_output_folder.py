@@ -24,6 +24,7 @@ JOBS = [
     jobs.duration_cutoff_history,
     jobs.gender_age_distribution,
     jobs.forecast_station_demand,
+    streaming_jobs.ingest_trip_files_stream,
 ]
 
 
