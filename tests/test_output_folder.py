@@ -25,6 +25,7 @@ JOBS = [
     jobs.gender_age_distribution,
     jobs.forecast_station_demand,
     streaming_jobs.ingest_trip_files_stream,
+    jobs.merge_resent_files,
 ]
 
 
