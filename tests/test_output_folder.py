@@ -26,6 +26,7 @@ JOBS = [
     jobs.forecast_station_demand,
     streaming_jobs.ingest_trip_files_stream,
     jobs.merge_resent_files,
+    jobs.monthly_mileage,
 ]
 
 
