@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalcube.functions import is_month_first, parse_trip_time, period_key
 from pedalcube.functions.timestamps import is_fractional, lacks_seconds
+from pedalcube.operators import materialize
 from pedalcube.schemas import STAGING_COLUMNS
 
 
@@ -20,8 +21,18 @@ def row_copies(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def duplicate_rows(staged: DataFrame) -> DataFrame:
-    """Distinct staged rows occurring at least twice, with their copies."""
+def duplicate_rows(staged: DataFrame, most_broadcast: int = 1 << 22) -> DataFrame:
+    """Distinct staged rows occurring at least twice, with their copies.
+
+    Few rows repeat, so that only their hashes are exchanged at first.  The rows
+    whose hash occurs again are then compared in full.  Where more than
+    ``most_broadcast`` hashes repeat, too many to send to every task, all rows are.
+    """
+    row_hash = F.xxhash64(*STAGING_COLUMNS).alias("row_hash")
+    hashes = staged.select(row_hash).groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = materialize(hashes.filter(F.col("rows") >= 2).select("row_hash"))
+    if repeated.count() <= most_broadcast:
+        staged = staged.select(*STAGING_COLUMNS, row_hash).join(F.broadcast(repeated), "row_hash", "left_semi")
     return row_copies(staged).filter(F.col("copies") >= 2)
 
 
