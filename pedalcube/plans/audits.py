@@ -39,14 +39,13 @@ def duplicate_rows(staged: DataFrame, most_broadcast: int = 1 << 22) -> DataFram
 def file_row_counts(staged: DataFrame) -> DataFrame:
     """Per file: rows, distinct rows and repeats.
 
-    Rows are first collapsed to distinct rows with copy counts (hashing all
-    sixteen columns spreads even a hot file evenly), then summed per file.
+    Rows are counted where they are read; the repeats come from the rows that
+    occur more than once.
     """
-    per_file = row_copies(staged).groupBy("file_name").agg(
-        F.sum("copies").cast("long").alias("no_rows"),
-        F.count(F.lit(1)).alias("no_distinct_rows"),
-    )
-    return per_file.withColumn("no_repeated_rows", F.col("no_rows") - F.col("no_distinct_rows"))
+    repeats = duplicate_rows(staged).select("file_name", (F.col("copies") - 1).alias("repeats"), F.lit(0).alias("rows"))
+    rows = staged.groupBy("file_name").agg(F.lit(0).cast("long").alias("repeats"), F.count(F.lit(1)).alias("rows"))
+    totals = rows.unionByName(repeats).groupBy("file_name").agg(F.sum("rows").alias("no_rows"), F.sum("repeats").alias("no_repeated_rows"))
+    return totals.select("file_name", "no_rows", (F.col("no_rows") - F.col("no_repeated_rows")).alias("no_distinct_rows"), "no_repeated_rows")
 
 
 def file_period(file_name) -> F.Column:

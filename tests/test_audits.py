@@ -22,7 +22,12 @@ def test_duplicate_rows(spark, most_broadcast):
     assert {(r[0], r[1], r["file_name"], r["copies"]) for r in found.collect()} == {("2", "x", "f", 3), ("3", None, None, 2)}
 
 
-@pytest.mark.parametrize("audit", [audits.duplicate_rows])
+def test_file_row_counts(spark):
+    found = {tuple(r) for r in audits.file_row_counts(staged(spark, ROWS)).collect()}
+    assert found == {("f", 5, 3, 2), ("g", 2, 2, 0), (None, 2, 1, 1)}
+
+
+@pytest.mark.parametrize("audit", [audits.duplicate_rows, audits.file_row_counts])
 def test_only_repeated_rows_are_exchanged_whole(spark, audit):
     plan = audit(staged(spark, ROWS))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan and "broadcast" in plan
