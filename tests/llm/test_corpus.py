@@ -274,6 +274,23 @@ def test_near_lines_equal_comparing_all_pairs(spark):
     assert all(whole[a] == whole[b] for a, b in itertools.combinations(range(len(lines)), 2) if group[a] == group[b])
 
 
+def test_many_near_equal_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Sixty different lines that each differ from one long line in a short word."""
+    words = [f"{chr(97 + i)}" * (12 - i % 5) for i in range(20)]
+    lines = [" ".join([*words[:10], chr(97 + i // 10) + chr(97 + i % 10), *words[10:]]) for i in range(60)]
+    compared, store = [], fuzzy_lines.store
+
+    def counted(df, name):
+        stored = store(df, name)
+        compared.append(stored.count() if name == "near-lines" else 0)
+        return stored
+
+    monkeypatch.setattr(fuzzy_lines, "store", counted)
+    found = fuzzy_lines.similar_lines(documents(spark, lines)).orderBy("doc_id").collect()
+    assert [r["kept"] for r in found] == [True] + [False] * 59
+    assert 59 <= sum(compared) <= 120
+
+
 def test_line_of_many_words(spark):
     line = "one two three four " * 50_000
     found = fuzzy_lines.similar_lines(documents(spark, [line, "other words stand in here", line])).orderBy("doc_id")
