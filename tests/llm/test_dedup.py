@@ -138,6 +138,25 @@ def test_repeated_spans(spark):
     assert got == list(removed([(t or "").encode() for t in texts], 90))
 
 
+def test_open_strings_are_matched_in_parts(spark, monkeypatch):
+    """No more than a part of the strings at the edges of repeats is on disk at once."""
+    rng, sizes, store = random.Random(8), [], repeated_spans.store
+    shared = ["".join(rng.choice("abcdefgh") for _ in range(105)) for _ in range(99)]
+    noise = lambda: "".join(rng.choice("abcdefgh") for _ in range(50))
+    texts = [noise() + passage + noise() for passage in shared * 2]
+
+    def counted(df, name):
+        stored = store(df, name)
+        if name == "other-repeats":
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(repeated_spans, "store", counted)
+    found = repeated_spans.repeated_spans(documents(spark, texts), span=90, prime=7).orderBy("doc_id").collect()
+    assert [bytes(r["kept"]).decode() for r in found] == [kept.decode() for *_, kept in removed([t.encode() for t in texts], 90)]
+    assert sum(sizes) > 1000 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_different_texts_after_a_shared_passage_stay(spark):
     """Two continuations, found by trying many, whose hashes agree in the upper 32 bits."""
     rng, length, shared = np.random.default_rng(7), 146, 40
